@@ -27,7 +27,8 @@ def access_usertype_model(spark: SparkSession, source: Source, held_out_endings:
     ``predicted_type`` with their ``actual_type`` is fair. They are returned, as is everyone without a type.
     """
     access = read_table(spark, source, "device_access")
-    types = declared_types(access).withColumnRenamed("declared_type", "actual_type")
+    records = access.select("userid", "usertype", "rowkey").distinct()
+    types = declared_types(records).withColumnRenamed("declared_type", "actual_type")
     people = checkpoint(_behaviour(access).join(types, "userid", "left"))
 
     to_predict = F.substring("userid", -1, 1).isin(*held_out_endings) | F.col("actual_type").isNull()
@@ -64,9 +65,10 @@ def access_unusual_people(spark: SparkSession, source: Source, min_passes: int =
     spread over their first, second and further courts. A habit's score is the mean surprise of the person's
     passes, given everyone else of the type, in standard deviations above the type's usual surprise.
     ``unusual_score`` is the length of the vector of the positive scores; ``main_reason`` names the highest.
-    People without a declared type or with fewer than ``min_passes`` passes cannot be judged.
+    People without a declared type or with fewer than ``min_passes`` passes cannot be judged. Nor can an id
+    of only spaces, which mixes the passes of everyone whose id was lost and names no credential to review.
     """
-    access = read_table(spark, source, "device_access")
+    access = read_table(spark, source, "device_access").where(filled(F.trim("userid")))
     habits = checkpoint(_habits(access).join(declared_types(access), "userid"))
 
     peer_group = ["declared_type", "habit"]
@@ -102,6 +104,12 @@ def _share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
+def _variety(*columns: Column | str) -> Column:
+    """Aggregate: about the number of distinct values, levelling off at 64. It needs eight bytes per group."""
+    bit = F.pmod(F.xxhash64(*columns), F.lit(64)).cast("int")
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)))
+
+
 def _behaviour(access: DataFrame) -> DataFrame:
     """Each person's ``features``: how much, when, where and how they pass. The type code is not read."""
     rows = with_parsed(access.where(filled("userid")), moment=to_moment("updatetime")).withColumns(
@@ -111,14 +119,13 @@ def _behaviour(access: DataFrame) -> DataFrame:
         }
     )
     hour, passes = F.col("hour"), F.count("*")
-    days = F.approx_count_distinct(period("moment", DAY), 0.15)
-    devices = F.approx_count_distinct(F.xxhash64("courtuuid", "devicename"), 0.15)
+    days, devices = _variety(period("moment", DAY)), _variety("courtuuid", "devicename")
     features = F.array(
         passes,
         days,
         devices,
-        F.approx_count_distinct("courtuuid", 0.15),
-        passes / F.greatest(days, F.lit(1)),
+        _variety("courtuuid"),
+        passes / days,
         devices / passes,
         F.coalesce(F.avg(hour), F.lit(-1)),
         F.coalesce(F.stddev_pop(hour), F.lit(-1)),

@@ -41,18 +41,14 @@ def paths_to_top(links: DataFrame) -> DataFrame:
 
 def ancestors(links: DataFrame) -> DataFrame:
     """Each distinct pair of a ``node`` and an ``ancestor``: itself or any node that its parent links reach."""
-    nodes = links.select("node", F.col("node").alias("ancestor"))
-    jumps = snapshot(links.select("node", F.col("parent").alias("ancestor")).join(nodes, "ancestor", "left_semi"))
-    pairs = snapshot(nodes.unionByName(jumps).distinct())
-    known = pairs.count()
+    selves = links.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
+    parents = links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
+    pairs, reach = selves.unionByName(parents.join(selves, "ancestor", "left_semi")), 1
     while True:
-        jumps = snapshot(_follow(jumps, jumps))
-        pairs = snapshot(pairs.unionByName(_follow(pairs, jumps)).distinct())
-        before, known = known, pairs.count()
-        if known == before:
-            return pairs
-
-
-def _follow(pairs: DataFrame, jumps: DataFrame) -> DataFrame:
-    onward = jumps.select(F.col("node").alias("via"), "ancestor")
-    return pairs.select("node", F.col("ancestor").alias("via")).join(onward, "via").drop("via")
+        # A node has one farthest known ancestor, and takes over all that is known above that one.
+        farthest = pairs.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("via"))
+        above = pairs.select(F.col("node").alias("via"), "ancestor", (F.col("distance") + reach).alias("distance"))
+        extended = pairs.unionByName(farthest.join(above, "via").drop("via"))
+        pairs, reach = snapshot(extended.groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))), 2 * reach
+        if pairs.where(F.col("distance") == reach).isEmpty():
+            return pairs.drop("distance")

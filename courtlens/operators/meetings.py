@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.times import DAY, period
-from courtlens.operators.frames import join_summary
+from courtlens.operators.repeats import keep_repeats
 from courtlens.storage import checkpoint
 
 # Visits are only compared within a slot. Its length divides a day, so that no slot spans midnight.
@@ -24,10 +24,8 @@ def recurring_pairs(visits: DataFrame, within_seconds: int, min_days: int, crowd
     moment = F.col("moment")
     # A visit also appears in the slots in which a meeting with it could have begun.
     slots = F.sequence(period(moment - within_seconds, _SLOT_SECONDS), period(moment, _SLOT_SECONDS))
-    slotted = visits.withColumn("slot", F.explode(slots)).withColumn("spot", F.xxhash64(*_SPOT))
-    # Counting by hash keeps this shuffle narrow; a collision can only overstate a size, which is harmless.
-    sizes = slotted.groupBy("spot").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    in_company = checkpoint(join_summary(slotted.hint("merge"), sizes, "spot").drop("spot").distinct())
+    slotted = visits.withColumn("slot", F.explode(slots))
+    in_company = checkpoint(keep_repeats(slotted, _SPOT).withColumnRenamed("repeats", "size").distinct())
 
     calm, crowds = in_company.where(F.col("size") <= crowd_size), in_company.where(F.col("size") > crowd_size)
     meetings = _meetings(_side(calm, "a").join(_side(calm, "b").hint("merge"), _SPOT).where("a < b"), within_seconds)

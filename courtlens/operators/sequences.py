@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtlens.functions.text import ColumnOrName
 from courtlens.functions.times import period
+from courtlens.operators.frames import stack
 
 Outputs = Mapping[str, ColumnOrName]
 
@@ -46,3 +47,23 @@ def in_order(
     blocked = rows.withColumn("_block", F.struct(*keys, period(position, block_size).alias("_number")))
     carry = blocked.groupBy("_block").agg(*summaries).select("_block", *carried)
     return blocked.join(carry, "_block").withColumns(results).drop("_block")
+
+
+def totals_up_to(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], position: str, value: str, block_size: int
+) -> DataFrame:
+    """Each distinct probe with the summed ``value`` of its key's events at or before its ``position``.
+
+    ``events`` has one row per key and position; probes are few beside them. The two are sorted together,
+    a block of positions at a time. Each block's events then shrink to one row before the blocks are added up.
+    """
+    asking = probes.select(*keys, position, F.struct(*probes.columns).alias("_probe"), F.lit(0).alias(value))
+    timeline = stack([asking, events.select(*keys, position, value)]).withColumn("_block", period(position, block_size))
+    blocks = (
+        timeline.withColumn("_in_block", F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(position)))
+        .groupBy(*keys, "_block", "_probe")
+        .agg(F.sum(value).alias(value), F.max("_in_block").alias("_in_block"))
+    )
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    total = F.col("_in_block") + F.coalesce(F.sum(value).over(earlier_blocks), F.lit(0))
+    return blocks.withColumn(value, total).where(F.col("_probe").isNotNull()).select("_probe.*", value)

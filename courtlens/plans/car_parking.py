@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from courtlens.functions.labels import written_day
 from courtlens.functions.money import lenient_amount
-from courtlens.loads import GO_LIVE, Load
+from courtlens.loads import GO_LIVE, Load, Mode
 from courtlens.plans.job import DEFAULT_RUN_DATE, Job, count_records, counted, listing
 from courtlens.records.acceptance import accepted
 from courtlens.records.parking import stay_labels
@@ -38,7 +38,11 @@ def parking_results(load: Load, parking: DataFrame) -> dict[str, DataFrame]:
         }
     )
     return count_records(
-        stays, TABLES, payedmoney_total=F.sum("paid").cast("double"), consumemoney_total=F.sum("due").cast("double")
+        stays,
+        TABLES,
+        sift_repeats=load.mode is Mode.FULL,
+        payedmoney_total=F.sum("paid").cast("double"),
+        consumemoney_total=F.sum("due").cast("double"),
     )
 
 

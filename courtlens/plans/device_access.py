@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlens.functions.labels import user_type, written_day
-from courtlens.loads import GO_LIVE, Load
+from courtlens.loads import GO_LIVE, Load, Mode
 from courtlens.plans.job import DEFAULT_RUN_DATE, Job, count_records, counted, listing
 from courtlens.records.acceptance import accepted
 from courtlens.sources import Source
@@ -23,7 +23,7 @@ def access_results(load: Load, access: DataFrame) -> dict[str, DataFrame]:
     """Count the passes of the load's period."""
     passes = load.slice_by_text(access.where(accepted("device_access")), "updatetime")
     labelled = passes.withColumns({"usertype": user_type("usertype"), "updatetimeday": written_day("updatetime")})
-    return count_records(labelled, TABLES)
+    return count_records(labelled, TABLES, sift_repeats=load.mode is Mode.FULL)
 
 
 JOB = Job("device_access", ["device_access"], TABLES, access_results)

@@ -4,13 +4,16 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtlens.concurrency import map_concurrently
 from courtlens.loads import Load
 from courtlens.operators.frames import stack
+from courtlens.operators.repeats import mark_repeats
 from courtlens.operators.rollups import roll_up
 from courtlens.sinks import FolderTarget, Target
 from courtlens.sources import Source, check_columns, read_table
@@ -62,12 +65,16 @@ class Job:
         for table in self.sources:
             check_columns(spark, source, table)
         results = self.compute(load, *(read_table(spark, source, table) for table in self.sources))
-        for table in pending:
-            if stop_before and stop_before(table):
-                raise RunStopped(f"The run of {load.last} stopped before {table}.")
+
+        def load_table(table: str) -> None:
             target.write(table, results[table].select(*self.tables[table].names, "run_date"), load)
             log.info("Loaded %s (%s, %s to %s)", table, load.mode, load.first, load.last)
 
+        allowed = list(takewhile(lambda table: not (stop_before and stop_before(table)), pending))
+        map_concurrently(spark, load_table, allowed, target.tables_at_once)
+        if allowed != pending:
+            raise RunStopped(f"The run of {load.last} stopped before {pending[len(allowed)]}.")
+
     def run_and_read(self, spark: SparkSession, source: Source, load: Load, root: str | None) -> dict[str, DataFrame]:
         """Load the tables under ``root``, by default a fresh folder, and read back the rows of this load."""
         target = FolderTarget(root or fresh_folder(spark, self.name))
@@ -81,10 +88,22 @@ def counted(*keys: str) -> StructType:
     return table_schema(*keys, countnum=BIGINT)
 
 
-def count_records(rows: DataFrame, tables: Mapping[str, StructType], **other_measures: Column) -> dict[str, DataFrame]:
-    """Fill result tables per run date, counting each ``rowkey`` once per group."""
+def count_records(
+    rows: DataFrame, tables: Mapping[str, StructType], *, sift_repeats: bool = False, **other_measures: Column
+) -> dict[str, DataFrame]:
+    """Fill result tables per run date, counting each ``rowkey`` once per group.
+
+    A distinct count shuffles every key once per table. With ``sift_repeats``, a first pass finds the keys
+    that come more than once. Only those are compared, and all others are just counted. That pays where
+    few keys repeat and the load takes most of the rows that it scans.
+    """
+    records = F.count_distinct("rowkey")
+    if sift_repeats:
+        rows = mark_repeats(rows, ["rowkey"])
+        alone, key = F.col("repeats").isNull(), F.col("rowkey")
+        records = F.count(F.when(alone, key)) + F.count_distinct(F.when(~alone, key))
     columns = {table: [*schema.names, "run_date"] for table, schema in tables.items()}
-    return roll_up(rows, columns, {"countnum": F.count_distinct("rowkey"), **other_measures})
+    return roll_up(rows, columns, {"countnum": records, **other_measures})
 
 
 def listing(

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlens.concurrency import map_concurrently
 from courtlens.functions.text import loose_id, names_where
 from courtlens.operators.frames import stack
+from courtlens.operators.repeats import keep_repeats
 from courtlens.records.acceptance import EVENT_TABLES, column_rules
 from courtlens.sinks.parquet import store_table
 from courtlens.sources import Source, check_columns, read_table
@@ -30,16 +32,15 @@ def rejected_rows_quarantine(spark: SparkSession, source: Source, target: str |
     for table in EVENT_TABLES:
         check_columns(spark, source, table)
     root = target or fresh_folder(spark, "quarantine")
-    tallies = []
-    for table in EVENT_TABLES:
+
+    def store_and_tally(table: str) -> DataFrame:
         rows = read_table(spark, source, table)
         quarantine = store_table(rejected_rows(rows, table), f"{root}/{table}_quarantine")
         # Accepted rows are all rows less the rejected ones; counting them so reads no source column again.
-        tallies += [
-            _tally(quarantine, table, F.col("failed_columns"), 1),
-            _tally(quarantine, table, F.lit(ACCEPTED), -1),
-            _tally(rows, table, F.lit(ACCEPTED), 1),
-        ]
+        rejected = _tally(quarantine, table, F.col("failed_columns"), 1)
+        return stack([rejected, _tally(quarantine, table, F.lit(ACCEPTED), -1), _tally(rows, table, F.lit(ACCEPTED), 1)])
+
+    tallies = map_concurrently(spark, store_and_tally, EVENT_TABLES, at_once=len(EVENT_TABLES))
     counts = stack(tallies).groupBy("source_table", "failed_columns").agg(F.sum("weight").alias("row_count"))
     return counts.where(F.col("row_count") > 0)
 
@@ -52,17 +53,18 @@ def rejected_rows(rows: DataFrame, table: str) -> DataFrame:
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every ``rowkey`` that comes more than once in an event table, and the columns in which its rows differ."""
-    return stack(
-        repeated_keys(read_table(spark, source, table), "rowkey").select(F.lit(table).alias("source_table"), "*")
-        for table in EVENT_TABLES
-    )
+
+    def audit(table: str) -> DataFrame:
+        return repeated_keys(read_table(spark, source, table), "rowkey").select(F.lit(table).alias("source_table"), "*")
+
+    return stack(map_concurrently(spark, audit, EVENT_TABLES, at_once=len(EVENT_TABLES)))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys with several rows: ``row_count``, ``distinct_rows`` and ``differing_columns``."""
     # Inside a struct, null is a value that min and max compare instead of skipping.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in rows.columns if name != key}
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    versions = keep_repeats(rows, [key]).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     per_key = versions.groupBy(key).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),

@@ -36,10 +36,9 @@ def with_quiet_days(traffic: DataFrame, courts: DataFrame, first: date, last: da
     return calendar.join(traffic, ["courtuuid", "day"], "left").fillna(0, "passes")
 
 
-def declared_types(access: DataFrame) -> DataFrame:
-    """Each ``userid`` with the ``declared_type`` on most of their records; the lower code wins a tie."""
-    coded = access.where(filled("userid") & F.col("usertype").isin([str(code) for code in USER_TYPES]))
-    records = coded.select("userid", F.col("usertype").cast("int").alias("code"), "rowkey").distinct()
-    votes = F.array(*(F.count_if(F.col("code") == code) for code in sorted(USER_TYPES)))
+def declared_types(passes: DataFrame) -> DataFrame:
+    """Each ``userid`` with the ``declared_type`` on most of their rows; the lower code wins a tie."""
+    coded = passes.where(filled("userid") & F.col("usertype").isin([str(code) for code in USER_TYPES]))
+    votes = F.array(*(F.count_if(F.col("usertype") == str(code)) for code in sorted(USER_TYPES)))
     winner = F.array_position(votes, F.array_max(votes)).cast("int")
-    return records.groupBy("userid").agg(F.element_at(F.lit(sorted(USER_TYPES)), winner).alias("declared_type"))
+    return coded.groupBy("userid").agg(F.element_at(F.lit(sorted(USER_TYPES)), winner).alias("declared_type"))

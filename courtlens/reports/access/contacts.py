@@ -5,17 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.functions.times import MINUTE, midnight, moment_text, period
+from courtlens.functions.times import MINUTE, moment_text, period
 from courtlens.functions.vocabulary import CLUBHOUSE_DOOR
 from courtlens.operators.components import connected_components
-from courtlens.operators.frames import join_summary, stack
+from courtlens.operators.frames import join_summary
 from courtlens.operators.meetings import recurring_pairs
+from courtlens.operators.repeats import keep_repeats
 from courtlens.records.access import timed_passes
 from courtlens.sources import Source, read_table
 from courtlens.storage import checkpoint, snapshot
 
 CONTACT_SLOT = 10 * MINUTE
 
+# Where and when people meet.
+_SPOT = ("courtuuid", "devicename", "slot")
+
 
 def access_companion_groups(
     spark: SparkSession, source: Source, within_seconds: int = 5, min_days: int = 3
@@ -50,23 +54,27 @@ def access_contact_tracing(
     People meet when they use the same device in the same ten-minute slot. A row gives the fewest
     meetings that lead to a person and the earliest slot in which any chain reaches them. Each hop goes
     from people to the slots they exposed and on to the people in those slots, so no pairs are formed.
+    The hops form one plan, in which Spark shuffles the passes once by person and once by slot for all of them.
     """
     passes = timed_passes(read_table(spark, source, "device_access"), "userid", "courtuuid", "devicename")
-    spot = ["courtuuid", "devicename", "slot"]
-    presence = snapshot(passes.withColumn("slot", period("moment", CONTACT_SLOT)).select("userid", *spot).distinct())
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("userid").agg(F.min("slot").alias("since"))
+    presence = passes.withColumn("slot", period("moment", CONTACT_SLOT))
+    in_company = snapshot(keep_repeats(presence, _SPOT).select("userid", *_SPOT))
 
-    at_origin = (F.col("devicename") == device) & (F.col("slot") < midnight(before) // CONTACT_SLOT)
-    waves = [snapshot(earliest(presence.where(at_origin)))]
+    at_origin = (F.col("devicename") == device) & (F.col("updatetime") < before.isoformat())
+    starters = snapshot(_first_reached(presence.where(at_origin).withColumn("hops", F.lit(0))))
+    reached = starters
     for _ in range(max_hops):
-        exposed = presence.join(waves[-1], "userid").where(F.col("slot") > F.col("since")).select(*spot).distinct()
-        waves.append(snapshot(earliest(join_summary(presence, exposed, spot, "left_semi"))))
+        carriers = in_company.join(reached, "userid").where(F.col("slot") > F.col("since"))
+        exposed = carriers.groupBy(*_SPOT).agg((F.min("hops") + 1).alias("hops"))
+        reached = starters.unionByName(_first_reached(join_summary(in_company, exposed, _SPOT)))
 
-    reached = stack(wave.withColumn("hops", F.lit(hops)) for hops, wave in enumerate(waves))
     return (
         reached.groupBy("userid")
         .agg(F.min("hops").alias("hops"), moment_text(F.min("since") * CONTACT_SLOT).alias("first_contact"))
         .where(F.col("hops") > 0)
     )
+
+
+def _first_reached(contacts: DataFrame) -> DataFrame:
+    """Each person's earliest slot per length of chain, since a longer chain may arrive sooner."""
+    return contacts.groupBy("userid", "hops").agg(F.min("slot").alias("since"))

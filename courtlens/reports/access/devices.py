@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtlens.functions.times import DAY, MINUTE, moment_text, period
 from courtlens.operators.pagerank import page_rank
-from courtlens.operators.sequences import in_order
+from courtlens.operators.sequences import totals_up_to
 from courtlens.records.access import timed_passes
 from courtlens.sources import Source, read_table
 from courtlens.storage import checkpoint
@@ -15,8 +15,7 @@ _DEVICE = ("courtuuid", "devicename")
 
 def device_silent_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Likely outages: gaps of a day or more between a device's passes during which its court had passes."""
-    access = timed_passes(read_table(spark, source, "device_access"), *_DEVICE)
-    passes = checkpoint(access.select("rowkey", *_DEVICE, "moment").distinct().drop("rowkey"))
+    passes = timed_passes(read_table(spark, source, "device_access"), *_DEVICE)
 
     # So long a gap always runs from the last pass of one day to the first of another.
     days = passes.groupBy(*_DEVICE, period("moment", DAY)).agg(
@@ -25,13 +24,13 @@ def device_silent_periods(spark: SparkSession, source: Source) -> DataFrame:
     gaps = days.select(*_DEVICE, F.lag("last").over(Window.partitionBy(*_DEVICE).orderBy("end")).alias("start"), "end")
     silences = gaps.where(F.col("end") - F.col("start") >= DAY)
 
-    per_second = passes.groupBy("courtuuid", "moment").agg(F.count("*").alias("passes"))
-    counter = in_order(per_second, ["courtuuid"], "moment", DAY, totals={"so_far": "passes"})
-    readings = silences.withColumn("moment", F.explode(F.array("start", "end"))).join(counter, ["courtuuid", "moment"])
-    signed = F.when(F.col("moment") == F.col("end"), F.col("so_far") - F.col("passes")).otherwise(-F.col("so_far"))
+    # The passes within a silence are the court's count just before its end less the count at its start.
+    per_second = passes.groupBy("courtuuid", "moment").agg(F.count_distinct("rowkey", "devicename").alias("passes"))
+    edges = silences.withColumn("moment", F.explode(F.array("start", F.col("end") - 1)))
+    readings = totals_up_to(edges, per_second, ["courtuuid"], "moment", "passes", block_size=DAY)
     return (
         readings.groupBy(*_DEVICE, "start", "end")
-        .agg(F.sum(signed).alias("court_passes"))
+        .agg((F.max("passes") - F.min("passes")).alias("court_passes"))
         .where(F.col("court_passes") > 0)
         .select(
             *_DEVICE,

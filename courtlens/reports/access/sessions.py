@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from courtlens.functions.times import DAY, MINUTE, moment_text, period
 from courtlens.records.access import timed_passes
 from courtlens.sources import Source, read_table
+from courtlens.storage import checkpoint
 
 _VISITOR = ("userid", "courtuuid")
+_VISITOR_DAY = (*_VISITOR, "day")
 
 
 def access_sessions(spark: SparkSession, source: Source, max_pause: int = 30 * MINUTE) -> DataFrame:
@@ -20,35 +22,58 @@ def access_sessions(spark: SparkSession, source: Source, max_pause: int = 30 * M
     """
     access = timed_passes(read_table(spark, source, "device_access"), *_VISITOR, "devicename")
     passes = access.select(*_VISITOR, "devicename", "moment").distinct().withColumn("day", period("moment", DAY))
+    # Each pass begins as a trip of its own. Its columns are doubled after the shuffle, not before.
+    single_passes = passes.repartition(*_VISITOR_DAY).withColumns(
+        {
+            **dict.fromkeys(("start", "end"), F.col("moment")),
+            **dict.fromkeys(("first_device", "last_device"), F.col("devicename")),
+            "passes": F.lit(1),
+        }
+    )
 
-    uses = (
-        _with_trip(passes, [*_VISITOR, "day"], "moment", "moment", max_pause)
-        .groupBy(*_VISITOR, "day", "trip", "devicename")
-        .agg(F.min("moment").alias("first"), F.max("moment").alias("last"), F.count("*").alias("passes"))
-        .withColumn("trip_end", F.max("last").over(Window.partitionBy(*_VISITOR, "day", "trip")))
+    near_midnight = period(F.col("start") - max_pause, DAY) != period(F.col("end") + max_pause, DAY)
+    daily = checkpoint(_join_up(single_passes, _VISITOR_DAY, max_pause).where(near_midnight | F.col("has_totals")))
+    trips = daily.where(~near_midnight).unionByName(_join_up(daily.where(near_midnight), _VISITOR, max_pause))
+    return trips.where("has_totals").select(
+        *_VISITOR,
+        moment_text("start").alias("start_time"),
+        moment_text("end").alias("end_time"),
+        "first_device",
+        "last_device",
+        "passes",
+        "devices",
     )
 
-    near_midnight = period(F.col("trip") - max_pause, DAY) != period(F.col("trip_end") + max_pause, DAY)
-    joined_up = _with_trip(uses.where(near_midnight), _VISITOR, "trip", "trip_end", max_pause)
-    return _summarise(uses.where(~near_midnight), "day").unionByName(_summarise(joined_up))
 
+def _join_up(trips: DataFrame, keys: Sequence[str], max_pause: int) -> DataFrame:
+    """Merge the trips of a key that follow each other within ``max_pause``.
 
-def _with_trip(spans: DataFrame, keys: Sequence[str], start: str, end: str, max_pause: int) -> DataFrame:
-    """Set ``trip`` to the start of the run of spans that follow each other within ``max_pause``."""
-    in_time = Window.partitionBy(*keys).orderBy(start)
-    continues = F.col(start) - F.lag(end).over(in_time) <= max_pause
-    marked = spans.withColumn("opens", F.when(continues, None).otherwise(F.col(start)))
-    return marked.withColumn("trip", F.max("opens").over(in_time)).drop("opens")
+    Both before and after, a trip is one row per ``devicename`` that it used. All its rows tell its two
+    ends, and the one that ``has_totals`` tells its ``passes`` and ``devices``.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("start")
+    continues = F.col("start") - F.lag("end").over(in_time) <= max_pause
+    opened = trips.withColumn("opens", F.when(continues, None).otherwise(F.col("start")))
 
+    by_device = Window.partitionBy(*keys, "trip").orderBy("devicename")
+    whole_trip = by_device.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = opened.withColumn("trip", F.max("opens").over(in_time)).select(
+        *_VISITOR,
+        "devicename",
+        F.min(F.struct("start", "first_device")).over(whole_trip).alias("first"),
+        F.max(F.struct("end", "last_device")).over(whole_trip).alias("last"),
+        F.sum("passes").over(whole_trip).alias("passes"),
+        F.dense_rank().over(by_device).cast("bigint").alias("devices"),
+        F.lead("devicename").over(by_device).alias("next_device"),
+    )
 
-def _summarise(uses: DataFrame, *partitioned_by: str) -> DataFrame:
-    """Grouping also by what ``uses`` is already partitioned by saves a shuffle."""
-    trips = uses.groupBy(*_VISITOR, *partitioned_by, "trip").agg(
-        moment_text(F.min("first")).alias("start_time"),
-        moment_text(F.max("last")).alias("end_time"),
-        F.min(F.struct("first", "devicename"))["devicename"].alias("first_device"),
-        F.max(F.struct("last", "devicename"))["devicename"].alias("last_device"),
-        F.sum("passes").alias("passes"),
-        F.count_distinct("devicename").alias("devices"),
+    has_totals = F.col("next_device").isNull()
+    return merged.where(has_totals | (F.col("next_device") != F.col("devicename"))).select(
+        *_VISITOR,
+        "devicename",
+        "first.*",
+        "last.*",
+        F.when(has_totals, F.col("passes")).alias("passes"),
+        "devices",
+        has_totals.alias("has_totals"),
     )
-    return trips.drop(*partitioned_by, "trip")

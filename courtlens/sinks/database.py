@@ -1,5 +1,6 @@
 """Result tables in a relational database, for an account that may change rows but not definitions."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from courtlens.loads import Load, Mode
 from courtlens.sources.database import Database
 from courtlens.storage import cached
 
+log = logging.getLogger(__name__)
+
 
 class LoadMismatch(RuntimeError):
     """A table did not grow by the number of rows that were loaded into it."""
@@ -19,15 +22,20 @@ class DatabaseTarget:
 
     A full load deletes a table's rows first. A daily load only appends, unless the table has a
     ``run_date`` column: then it replaces the rows of its run dates and can safely be repeated.
+
+    An executor that is lost just after its commit has its rows inserted again, so every load is counted
+    afterwards. One that deletes first is then done again, up to ``attempts`` times in all. A plain
+    append cannot be taken back and raises :class:`LoadMismatch` at once.
     """
 
     database: Database
     connections: int = 8
+    tables_at_once: int = 1
+    attempts: int = 3
 
     def write(self, table: str, rows: DataFrame, load: Load) -> None:
         """Load ``rows`` into a table. Any failure, also of the clearing, is raised."""
-        spark = rows.sparkSession
-        stored_columns = {name.lower() for name in self.database.read_table(spark, table).columns}
+        stored_columns = {name.lower() for name in self.database.read_table(rows.sparkSession, table).columns}
         dated = "run_date" in stored_columns
         if not dated:
             rows = rows.drop("run_date")
@@ -35,26 +43,37 @@ class DatabaseTarget:
         if missing:
             raise ValueError(f"Table {table} lacks the columns: {', '.join(missing)}")
 
+        clearing = _clearing_statement(table, load, dated)
         with cached(rows):
             # Counting computes the rows, so that nothing is deleted before its replacement exists.
             loaded = rows.count()
-            if load.mode is Mode.FULL:
-                self.database.execute(spark, f"DELETE FROM {table}")
-            elif dated:
-                self.database.execute(
-                    spark, f"DELETE FROM {table} WHERE run_date BETWEEN '{load.first}' AND '{load.last}'"
-                )
-            before = self._size(spark, table)
-            self.database.append(rows, table, self.connections)
-
-        # An executor lost just after its commit has its task run again; that must not go unnoticed.
-        grown = self._size(spark, table) - before
-        if grown != loaded:
-            raise LoadMismatch(f"Table {table} grew by {grown} rows, but {loaded} were loaded.")
+            for _ in range(self.attempts if clearing else 1):
+                grown = self._clear_and_insert(table, rows, clearing)
+                if grown == loaded:
+                    return
+                log.warning("Table %s grew by %d rows in place of %d", table, grown, loaded)
+        raise LoadMismatch(f"Table {table} grew by {grown} rows, but {loaded} were loaded.")
 
     def holds(self, spark: SparkSession, table: str, load: Load) -> bool:
         """Always false: a database table does not record whether a load ran to its end."""
         return False
 
+    def _clear_and_insert(self, table: str, rows: DataFrame, clearing: str | None) -> int:
+        """Returns the number of rows that the insert added."""
+        spark = rows.sparkSession
+        if clearing:
+            self.database.execute(spark, clearing)
+        before = self._size(spark, table)
+        self.database.append(rows, table, self.connections)
+        return self._size(spark, table) - before
+
     def _size(self, spark: SparkSession, table: str) -> int:
         return self.database.read_query(spark, f"SELECT COUNT(*) AS row_total FROM {table}").first()[0]
+
+
+def _clearing_statement(table: str, load: Load, dated: bool) -> str | None:
+    if load.mode is Mode.FULL:
+        return f"DELETE FROM {table}"
+    if dated:
+        return f"DELETE FROM {table} WHERE run_date BETWEEN '{load.first}' AND '{load.last}'"
+    return None

@@ -18,14 +18,18 @@ class FolderTarget:
     """A folder of result tables. Each night owns a subfolder, so repeating it replaces only its own rows."""
 
     root: str
+    tables_at_once: int = 8
 
     def write(self, table: str, rows: DataFrame, load: Load) -> None:
-        """Load ``rows``, which carry their ``run_date``, into a table."""
+        """Load ``rows``, which carry their ``run_date``, into a table.
+
+        Rows are rebalanced first, so that a small result of a large job does not become thousands of files.
+        """
         if load.mode is Mode.FULL:
-            filed = rows.withColumn("load_mode", F.lit(load.mode.value))
+            filed = rows.hint("rebalance").withColumn("load_mode", F.lit(load.mode.value))
             replace_folder(filed, f"{self.root}/{table}", *_FILING.names)
         elif load.first == load.last:
-            replace_folder(rows.drop("run_date"), f"{self._nights(table)}/run_date={load.first}")
+            replace_folder(rows.drop("run_date").hint("rebalance"), f"{self._nights(table)}/run_date={load.first}")
         else:
             replace_days(rows, self._nights(table), "run_date", load.run_dates)
 

@@ -18,11 +18,13 @@ def read_topic(
     """Follow a topic. Needs the ``spark-sql-kafka`` package; ``options`` are handed to it.
 
     ``starting_offsets`` applies to a job's first start only; later starts resume from its progress.
+    Batches are cut into at least one range of offsets per core, so a busy partition is read by many tasks.
     """
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .options(subscribe=topic, startingOffsets=starting_offsets, maxOffsetsPerTrigger=messages_per_batch)
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
         .options(**options)
         .load()
     )
