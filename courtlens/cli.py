@@ -6,18 +6,19 @@ import logging
 import os
 import signal
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from threading import Event
 
 from pyspark.sql import SparkSession
 
-from courtlens.loads import GO_LIVE, Load
-from courtlens.plans.nightly import ALL_JOBS, LIVE_JOBS, run_night
+from courtlens.loads import GO_LIVE
+from courtlens.plans.nightly import ALL_JOBS, LIVE_JOBS, run_backfill, run_night
 from courtlens.registry import job_functions, stream_jobs
 from courtlens.session import STREAMING_SETTINGS, build_session
 from courtlens.sinks import DatabaseTarget, FolderTarget, Target
-from courtlens.sources import SCHEMAS, Database, Source, read_topic, stream_table
+from courtlens.sources import SCHEMAS, Database, Partitioning, Source, read_topic, stream_table
 from courtlens.streaming.job import DEFAULT_INTERVAL
 
 
@@ -30,21 +31,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _nightly(options: argparse.Namespace) -> None:
-    run_night(
-        *_session_and_source(options),
-        _target(options.target),
-        options.run_date,
-        options.go_live,
-        with_device_auth=options.with_device_auth,
-        resume=options.resume,
-    )
+    spark, source = _session_and_source(options)
+    with _stop_requests() as stop:
+        run_night(
+            spark,
+            source,
+            _target(options.target),
+            options.run_date,
+            options.go_live,
+            with_device_auth=options.with_device_auth,
+            resume=options.resume,
+            stop_before=lambda _: stop.is_set(),
+        )
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    load = Load.daily(options.first, options.last)
-    spark, source = _session_and_source(options)
-    for job in [job for job in ALL_JOBS if job.name in options.job] or LIVE_JOBS:
-        job.run(spark, source, _target(options.target), load)
+    jobs = [job for job in ALL_JOBS if job.name in options.job] or LIVE_JOBS
+    run_backfill(*_session_and_source(options), _target(options.target), options.first, options.last, jobs)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -71,10 +74,20 @@ def _stream(options: argparse.Namespace) -> None:
     if options.once:
         job.catch_up(*streams)
         return
+    with _stop_requests() as stop:
+        job.follow(*streams, stop=stop, interval=options.interval)
+
+
+@contextmanager
+def _stop_requests() -> Iterator[Event]:
+    """Turn an interrupt or a termination signal into an event, so that a job can stop at a safe point."""
     stop = Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: stop.set())
-    job.follow(*streams, stop=stop, interval=options.interval)
+    before = {request: signal.signal(request, lambda *_: stop.set()) for request in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for request, handler in before.items():
+            signal.signal(request, handler)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -88,11 +101,14 @@ def _session_and_source(options: argparse.Namespace) -> tuple[SparkSession, Sour
         raise SystemExit("Give either --source, or --catalog-table and --database-table for each table.")
     if options.database_table and not options.database:
         raise SystemExit("--database-table needs --database.")
+    splits = dict(options.split)
+    if unread := sorted(splits.keys() - dict(options.database_table).keys()):
+        raise SystemExit(f"--split names {unread[0]}, which is no --database-table.")
     spark = build_session(hive=bool(options.catalog_table))
     if options.source:
         return spark, options.source
     database = _database(options.database, "SOURCE")
-    remote = {table: database.read_table(spark, name) for table, name in options.database_table}
+    remote = {table: database.read_table(spark, name, splits.get(table)) for table, name in options.database_table}
     return spark, {**dict(options.catalog_table), **remote}
 
 
@@ -130,6 +146,15 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _split(text: str) -> tuple[str, Partitioning]:
+    table, bounds = _assignment(text)
+    try:
+        column, lower, upper, connections = bounds.split(",")
+        return table, Partitioning(column, lower, upper, int(connections))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected COLUMN,LOWER,UPPER,CONNECTIONS, got {bounds!r}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     assignments = {"action": "append", "default": [], "type": _assignment}
     sources = argparse.ArgumentParser(add_help=False)
@@ -138,6 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--catalog-table", metavar="TABLE=NAME", help="read a table from the metastore", **assignments)
     where.add_argument("--database-table", metavar="TABLE=NAME", help="read a table from --database", **assignments)
     where.add_argument("--database", metavar="JDBC_URL", help="with COURTLENS_SOURCE_USER and _PASSWORD")
+    where.add_argument(
+        "--split",
+        action="append",
+        default=[],
+        type=_split,
+        metavar="TABLE=COLUMN,LOWER,UPPER,CONNECTIONS",
+        help="read a large database table over several connections",
+    )
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="folder, or JDBC URL with COURTLENS_TARGET_USER and _PASSWORD")
 

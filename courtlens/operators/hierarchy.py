@@ -49,6 +49,7 @@ def ancestors(links: DataFrame) -> DataFrame:
         farthest = pairs.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("via"))
         above = pairs.select(F.col("node").alias("via"), "ancestor", (F.col("distance") + reach).alias("distance"))
         extended = pairs.unionByName(farthest.join(above, "via").drop("via"))
-        pairs, reach = snapshot(extended.groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))), 2 * reach
+        pairs = snapshot(extended.groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
+        reach *= 2
         if pairs.where(F.col("distance") == reach).isEmpty():
             return pairs.drop("distance")

@@ -10,7 +10,7 @@ from courtlens.functions.labels import written_day
 from courtlens.functions.money import lenient_amount
 from courtlens.loads import GO_LIVE, Load, Mode
 from courtlens.plans.job import DEFAULT_RUN_DATE, Job, count_records, counted, listing
-from courtlens.records.acceptance import accepted
+from courtlens.records.acceptance import rows_to_load
 from courtlens.records.parking import stay_labels
 from courtlens.sources import Source, table_schema
 
@@ -29,7 +29,7 @@ TABLES = {
 
 def parking_results(load: Load, parking: DataFrame) -> dict[str, DataFrame]:
     """Report on the stays that ended in the load's period. Money is summed over rows, repeats included."""
-    stays = load.slice_by_text(parking.where(accepted("car_parking")), "outtime").withColumns(
+    stays = rows_to_load(parking, "car_parking", load).withColumns(
         {
             **stay_labels(),
             "outtime": written_day("outtime"),

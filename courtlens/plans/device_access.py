@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtlens.functions.labels import user_type, written_day
 from courtlens.loads import GO_LIVE, Load, Mode
 from courtlens.plans.job import DEFAULT_RUN_DATE, Job, count_records, counted, listing
-from courtlens.records.acceptance import accepted
+from courtlens.records.acceptance import rows_to_load
 from courtlens.sources import Source
 
 # Dashboards expect the counts per device under two names. Counts by time of day are a separate report.
@@ -21,7 +21,7 @@ TABLES = {
 
 def access_results(load: Load, access: DataFrame) -> dict[str, DataFrame]:
     """Count the passes of the load's period."""
-    passes = load.slice_by_text(access.where(accepted("device_access")), "updatetime")
+    passes = rows_to_load(access, "device_access", load)
     labelled = passes.withColumns({"usertype": user_type("usertype"), "updatetimeday": written_day("updatetime")})
     return count_records(labelled, TABLES, sift_repeats=load.mode is Mode.FULL)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtlens.functions.labels import user_type
 from courtlens.loads import GO_LIVE, Load
 from courtlens.plans.job import DEFAULT_RUN_DATE, Job, count_records, counted, listing
-from courtlens.records.acceptance import accepted
+from courtlens.records.acceptance import rows_to_load
 from courtlens.sources import Source
 
 TABLES = {
@@ -19,7 +19,7 @@ TABLES = {
 
 def grant_results(load: Load, grants: DataFrame) -> dict[str, DataFrame]:
     """Count the grants saved in the load's period. Their lists are grouped as whole texts."""
-    saved = load.slice_by_text(grants.where(accepted("device_auth")), "updatetime")
+    saved = rows_to_load(grants, "device_auth", load)
     return count_records(saved.withColumn("usertype", user_type("usertype")), TABLES)
 
 

@@ -54,6 +54,14 @@ def run_night(
     return load
 
 
+def run_backfill(
+    spark: SparkSession, source: Source, target: Target, first: date, last: date, jobs: Sequence[Job] = LIVE_JOBS
+) -> None:
+    """Load the nights from ``first`` to ``last`` as daily loads, reading each source once for all of them."""
+    for job in jobs:
+        job.run(spark, source, target, Load.daily(first, last))
+
+
 def nightly_run(
     spark: SparkSession,
     source: Source,

@@ -36,9 +36,10 @@ def rejected_rows_quarantine(spark: SparkSession, source: Source, target: str |
     def store_and_tally(table: str) -> DataFrame:
         rows = read_table(spark, source, table)
         quarantine = store_table(rejected_rows(rows, table), f"{root}/{table}_quarantine")
-        # Accepted rows are all rows less the rejected ones; counting them so reads no source column again.
         rejected = _tally(quarantine, table, F.col("failed_columns"), 1)
-        return stack([rejected, _tally(quarantine, table, F.lit(ACCEPTED), -1), _tally(rows, table, F.lit(ACCEPTED), 1)])
+        # Accepted rows are all rows less the rejected ones; counting them so reads no source column again.
+        accepted = [_tally(rows, table, F.lit(ACCEPTED), 1), _tally(quarantine, table, F.lit(ACCEPTED), -1)]
+        return stack([rejected, *accepted])
 
     tallies = map_concurrently(spark, store_and_tally, EVENT_TABLES, at_once=len(EVENT_TABLES))
     counts = stack(tallies).groupBy("source_table", "failed_columns").agg(F.sum("weight").alias("row_count"))

@@ -1,9 +1,10 @@
 """The rules by which the nightly jobs accept a row of an event table."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.text import all_of, filled
+from courtlens.loads import Load
 
 # The columns that must be neither null nor ''.
 REQUIRED_COLUMNS = {
@@ -26,6 +27,14 @@ REQUIRED_COLUMNS = {
 # The columns that hold lists and must start with a bracket.
 LIST_COLUMNS = {"device_auth": ("devicename", "credencetype")}
 
+# The column whose text decides the night in which a row is loaded.
+TIME_COLUMNS = {
+    "ic_card": "updatetime",
+    "car_parking": "outtime",
+    "device_auth": "updatetime",
+    "device_access": "updatetime",
+}
+
 EVENT_TABLES = tuple(REQUIRED_COLUMNS)
 
 
@@ -38,3 +47,8 @@ def column_rules(table: str) -> dict[str, Column]:
 def accepted(table: str) -> Column:
     """A filter for the rows that meet all of a table's rules."""
     return all_of(column_rules(table).values())
+
+
+def rows_to_load(rows: DataFrame, table: str, load: Load) -> DataFrame:
+    """The accepted rows of a table that fall into a load, with their ``run_date``."""
+    return load.slice_by_text(rows.where(accepted(table)), TIME_COLUMNS[table])

@@ -113,7 +113,7 @@ records AS (
 ),
 
 payment_pairs AS (
-    SELECT pay_time, amount, court_uuid, payment_type AS fee_code,
+    SELECT out_trade_no, pay_time, amount, court_uuid, payment_type AS fee_code,
         CASE
             WHEN payment_type BETWEEN 1 AND 6
                 THEN ['月保停车', '固定车位', '物业缴费', '临时停车', '预缴', '临时停车'][payment_type]

@@ -29,6 +29,33 @@ def parking_top_debtors(spark: SparkSession, source: Source, per_court: int = 10
     return ranked.select("courtid", "debtor_rank", "carnum", "owed_money", "unpaid_stays")
 
 
+def parking_debt_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """Per court: the fees by which stays fell short at the barrier, and how much of that came in later.
+
+    A stay is saved again when its debt is paid, so its lowest payment is its first and its highest its last.
+    """
+    parking = read_table(spark, source, "car_parking").where(filled("courtid"))
+    shortfall, remaining = F.col("shortfall"), F.col("remaining")
+    totals = (
+        keep_parsed(parking, due=amount("consumemoney"), paid=amount("payedmoney"))
+        .where(F.col("due") > 0)
+        .groupBy("courtid", "rowkey")
+        .agg(
+            cents(F.max("due") - F.min("paid")).alias("shortfall"),
+            cents(F.max("due") - F.max("paid")).alias("remaining"),
+        )
+        .where(shortfall > 0)
+        .groupBy("courtid")
+        .agg(
+            F.count("*").alias("underpaid_stays"),
+            F.count_if(remaining <= 0).alias("settled_stays"),
+            total_cents(shortfall).alias("short_money"),
+            total_cents(shortfall - F.greatest(remaining, F.lit(0))).alias("recovered_money"),
+        )
+    )
+    return totals.withColumn("recovered_share", F.col("recovered_money").cast("double") / F.col("short_money"))
+
+
 def parking_app_payment_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Per court and day: fees booked at the gates, casual parking paid in the app, and the cash that is left."""
     sides = [_gate_takings(read_table(spark, source, "car_parking")), _app_takings(*read_payments(spark, source))]

@@ -18,8 +18,10 @@ MODES = ["车牌识别", "刷卡", "扫码", "人工放行", "远程开闸"]
 OPENINGS = ["刷卡开门", "刷卡开门", "人脸开门", "NFC开门", "远程开门"]
 ODD_TYPES = [*EMPTY, "0", "9", "-1", "1.0", "2.7", "3.", "01", "+4", " 1", "none", "40000000000", "1\n"]
 AMOUNTS = ["0.00", "3.00", "5", "12.5", "12.50", "40.05", "250.00"]
-ODD_AMOUNTS = [*EMPTY, " 7.25 ", "-5.00", "+2", "0.005", "-0.015", ".5", "99999999.99", "￥3.00", "1,280.00", "NaN", "免费"]
-ODD_LENGTHS = [*EMPTY, "0小时35分", "26小时10分", "2.5小时", "+2小时", " 3小时", "小时", "半天", "5分1小时", "1234567分"]
+ODD_AMOUNTS = [*EMPTY, " 7.25 ", "-5.00", "+2", "0.005", "-0.015", ".5", "99999999.99"]
+ODD_AMOUNTS += ["￥3.00", "1,280.00", "NaN", "免费"]
+ODD_LENGTHS = [*EMPTY, "0小时35分", "26小时10分", "2.5小时", "+2小时", " 3小时"]
+ODD_LENGTHS += ["小时", "半天", "5分1小时", "1234567分"]
 ODD_TIMES = [
     *EMPTY,
     "2020-03-01",
@@ -197,7 +199,8 @@ def _version_time(dice: Dice) -> datetime | None:
 
 
 def _court(dice: Dice) -> dict:
-    provinces = ["广东", "广东省", "深圳", "深圳市", " 深圳", "上海北京", "新疆", "西藏自治区", "香港", "浦东新区", "\t", "\u3000"]
+    provinces = ["广东", "广东省", "深圳", "深圳市", " 深圳", "上海北京", "新疆", "西藏自治区"]
+    provinces += ["香港", "浦东新区", "\t", "\u3000"]
     return {
         "uuid": dice.choice([*COURTS, "C2", "é", f"idle{dice.randrange(20)}", f"idle{dice.randrange(20)}"]),
         "name": dice.usually(["甲苑", "乙苑"], odd_share=0.3),

@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -73,6 +74,13 @@ def assert_matches_sql(result: DataFrame, job, folder: Path) -> Counter:
     return rows
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints. After an action it shows the plan as adaptive execution ran it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 

@@ -1,12 +1,15 @@
 """The command line."""
 
+import signal
 from datetime import date
 
 import pytest
 
 from courtlens.cli import main
 from courtlens.plans.ic_card import TABLES
+from courtlens.plans.job import RunStopped
 from courtlens.session import STREAMING_SETTINGS
+from courtlens.sinks import FolderTarget
 from courtlens.streaming.stays import CarsInside, stream_cars_inside
 from tests.support import assert_matches_sql, settings
 
@@ -16,11 +19,25 @@ def test_nightly_loads_in_full_up_to_go_live(spark, odd_tables, tmp_path):
     assert len(list(tmp_path.glob("*/load_mode=full/run_date=2020-03-02"))) == 16
 
 
+def test_a_terminated_night_finishes_the_tables_in_hand(spark, odd_tables, tmp_path, monkeypatch):
+    write = FolderTarget.write
+
+    def write_and_terminate(*arguments):
+        signal.raise_signal(signal.SIGTERM)
+        write(*arguments)
+
+    monkeypatch.setattr(FolderTarget, "write", write_and_terminate)
+    with pytest.raises(RunStopped, match="car_parking_stoptime_result"):
+        main(f"nightly --source {odd_tables} --target {tmp_path} --run-date 2020-03-02".split())
+    assert {path.parents[2].name for path in tmp_path.rglob("_SUCCESS")} == set(TABLES)
+
+
 def test_backfill_of_one_job(spark, odd_tables, tmp_path):
-    main(f"backfill --source {odd_tables} --target {tmp_path} --first 2020-03-01 --last 2020-03-02 --job ic_card".split())
+    nights = "--first 2020-03-01 --last 2020-03-02"
+    main(f"backfill --source {odd_tables} --target {tmp_path} {nights} --job ic_card".split())
     assert {path.name for path in tmp_path.iterdir()} == set(TABLES)
-    nights = {row.run_date for row in spark.read.parquet(f"{tmp_path}/ic_card_user_result").collect()}
-    assert nights == {date(2020, 3, 1), date(2020, 3, 2)}
+    stored = {row.run_date for row in spark.read.parquet(f"{tmp_path}/ic_card_user_result").collect()}
+    assert stored == {date(2020, 3, 1), date(2020, 3, 2)}
 
 
 def test_run_passes_typed_parameters(spark, odd_tables, tmp_path):
@@ -47,6 +64,7 @@ def test_list_describes_the_jobs(capsys):
         ("run access_sessions", "Give either --source"),
         ("run access_sessions --source x --set pause=1", "it takes: max_pause"),
         ("run access_sessions --database-table device_access=passes", "needs --database"),
+        ("run access_sessions --source x --split device_access=id,1,9,2", "is no --database-table"),
         ("stream PaymentTotals --kafka broker.example:9092 --topic t --target x", "reads the parking topic"),
     ],
 )

@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from courtlens.cli import main
 from courtlens.loads import Load
 from courtlens.plans import dimensions
 from courtlens.sinks import DatabaseTarget
@@ -51,6 +52,15 @@ def test_a_job_can_read_its_source_from_a_database(spark, database):
     assert bag(added) == bag([("c", "甲苑", "广东省", None, "", "2020-03-01")])
 
 
+def test_the_command_line_reads_a_table_over_several_connections(spark, database, tmp_path):
+    texts = ", ".join(f"{name} VARCHAR(20)" for name in ("uuid", "name", "province", "city", "district"))
+    database.execute(spark, f"CREATE TABLE courts ({texts}, update_time TIMESTAMP, serial INTEGER)")
+    database.execute(spark, "INSERT INTO courts (uuid, serial) VALUES ('a', -5), ('b', 4), ('c', 99), ('d', NULL)")
+    source = f"--database {database.url} --database-table base_court=courts --split base_court=serial,0,9,3"
+    main(f"run base_court_job_full {source} --output {tmp_path}/out".split())
+    assert sorted(row.uuid for row in spark.read.parquet(f"{tmp_path}/out").collect()) == list("abcd")
+
+
 def test_a_full_load_replaces_rows_and_a_daily_load_appends(spark, database):
     target = DatabaseTarget(database)
     target.write("counts", results(spark, ("正常 ", 1), ("", 2)), Load.full(NIGHT))
@@ -91,14 +101,27 @@ def test_a_missing_table_is_not_created(spark, database):
         DatabaseTarget(database).write("absent", results(spark, ("new", 1)), Load.daily(NIGHT))
 
 
-def test_rows_that_were_inserted_twice_are_reported(spark, database):
+def doubling(database, inserts: int) -> DatabaseTarget:
+    """A target whose first inserts happen twice, as when an executor is lost just after its commit."""
+    failures = iter(range(inserts))
+
     class RetryingDatabase(Database):
         def append(self, rows, table, connections):
-            super().append(rows.union(rows), table, connections)
+            super().append(rows if next(failures, None) is None else rows.union(rows), table, connections)
 
-    target = DatabaseTarget(RetryingDatabase(database.url, database.properties))
+    return DatabaseTarget(RetryingDatabase(database.url, database.properties))
+
+
+def test_rows_that_were_appended_twice_are_reported(spark, database):
     with pytest.raises(LoadMismatch, match="grew by 2 rows, but 1"):
-        target.write("counts", results(spark, ("new", 1)), Load.daily(NIGHT))
+        doubling(database, inserts=1).write("counts", results(spark, ("new", 1)), Load.daily(NIGHT))
+
+
+def test_a_load_that_clears_first_recovers_from_doubled_rows(spark, database):
+    doubling(database, inserts=2).write("counts", results(spark, ("new", 1)), Load.full(NIGHT))
+    assert bag(database.read_table(spark, "counts")) == bag([("new", 1)])
+    with pytest.raises(LoadMismatch):
+        doubling(database, inserts=3).write("counts", results(spark, ("new", 1)), Load.full(NIGHT))
 
 
 def test_addresses_are_built_and_passwords_stay_out_of_logs():

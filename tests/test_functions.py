@@ -84,7 +84,7 @@ CASES = {
         None: None,
     },
     labels.fee_type: {
-        **dict(zip("1234567", ["月保停车", "固定车位", "物业缴费", "临时停车", "预缴", "临时停车", "其他"], strict=True)),
+        **dict(zip("1234567", "月保停车 固定车位 物业缴费 临时停车 预缴 临时停车 其他".split(), strict=True)),
         None: None,
     },
     labels.unit_type: {"1": "集团", "2": "分公司", "3": "项目", **dict.fromkeys(["9", "03", "1 ", None], "其他")},
@@ -116,7 +116,11 @@ CASES = {
         ".005": Decimal("0.005"),
         **dict.fromkeys(["", "1e3", "NaN", "1,280.00", "￥3", "１２", "3\n", "1 2", "9" * 40, None]),
     },
-    money.lenient_amount: {"1e3": Decimal(1000), "\t3.5\n": Decimal("3.5"), **dict.fromkeys(["NaN", "Infinity", "3元"])},
+    money.lenient_amount: {
+        "1e3": Decimal(1000),
+        "\t3.5\n": Decimal("3.5"),
+        **dict.fromkeys(["NaN", "Infinity", "3元"]),
+    },
     times.exact_date: {
         "2020-02-29": date(2020, 2, 29),
         **dict.fromkeys(["2020-02-30", "2020-2-3", "2020-02-03 ", "0000-01-01", None]),
@@ -173,5 +177,6 @@ def test_only_a_whole_object_is_read(spark):
 
 
 def test_names_are_listed_alphabetically(spark):
-    conditions = {"zeta": F.lit(True), "mid": F.lit(False), "unknown": F.lit(None).cast("boolean"), "alpha": F.lit(True)}
+    unknown = F.lit(None).cast("boolean")
+    conditions = {"zeta": F.lit(True), "mid": F.lit(False), "unknown": unknown, "alpha": F.lit(True)}
     assert spark.range(1).select(text.names_where(conditions)).first()[0] == "alpha,zeta"

@@ -16,7 +16,9 @@ from tests.support import assert_matches_sql, bag, data_files, source_frame
     ("dimension_class", "table", "job"),
     [(CourtDimension, "base_court", base_court_upsert), (UnitDimension, "erp_org", erp_org_merge)],
 )
-def test_dimensions_ignore_the_order_and_repetition_of_changes(spark, odd_tables, tmp_path, dimension_class, table, job):
+def test_dimensions_ignore_the_order_and_repetition_of_changes(
+    spark, odd_tables, tmp_path, dimension_class, table, job
+):
     rows = odd_rows()[table]
     for part in (2, 0, 1, 0):
         dimension_class(spark, str(tmp_path)).merge(source_frame(spark, table, rows[part::3]))

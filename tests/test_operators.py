@@ -17,8 +17,9 @@ from courtlens.operators.meetings import recurring_pairs
 from courtlens.operators.overlap import sets_sharing_members
 from courtlens.operators.pagerank import page_rank
 from courtlens.operators.percentiles import weighted_percentiles
+from courtlens.operators.repeats import keep_repeats, mark_repeats
 from courtlens.operators.rollups import roll_up
-from courtlens.operators.sequences import in_order
+from courtlens.operators.sequences import in_order, totals_up_to
 from courtlens.reports.access.devices import device_flow_rank
 from tests.support import ask, bag, frame
 
@@ -64,6 +65,26 @@ def test_in_order_carries_values_across_blocks(spark, dice, block_size):
     assert bag(result) == bag(expected)
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_totals_up_to_count_the_events_at_a_probe_and_in_earlier_blocks(spark, dice, block_size):
+    events = [(key, at, dice.randrange(-5, 6)) for key in ("hot", None) for at in dice.sample(range(-60, 60), 50)]
+    probes = [(key, at, tag) for key in ("hot", "quiet", None) for at in range(-64, 64, 3) for tag in ("x", None)]
+    expected = [(*probe, sum(n for key, at, n in events if key == probe[0] and at <= probe[1])) for probe in probes]
+
+    asked = frame(spark, "key string, at int, tag string", probes)
+    counted = frame(spark, "key string, at int, n int", events)
+    assert bag(totals_up_to(asked, counted, ["key"], "at", "n", block_size)) == bag(expected)
+
+
+def test_repeats_are_never_understated(spark):
+    # A hash skips nulls, so the last two keys collide.
+    keys = [("x", "y")] * 3 + [(None, None)] * 2 + [("y", "x"), ("z", None), (None, "z")]
+    rows = frame(spark, "a string, b string", keys)
+    repeated = [("x", "y", 3)] * 3 + [(None, None, 2)] * 2 + [("z", None, 2), (None, "z", 2)]
+    assert bag(mark_repeats(rows, ["a", "b"])) == bag([*repeated, ("y", "x", None)])
+    assert bag(keep_repeats(rows, ["a", "b"])) == bag(repeated)
+
+
 def test_weighted_percentiles_are_exact(spark, dice):
     groups = {
         "wide": {value: dice.randrange(1, 9) for value in dice.sample(range(-300, 300), 200)},
@@ -118,7 +139,8 @@ def test_overlapping_pairs_come_once_each(spark, dice):
         if a[1] == b[1] and a[2] != b[2] and max(a[3], b[3]) < min(a[4], b[4])
     ]
 
-    pairs = overlapping_pairs(frame(spark, "id int, key string, place string, start long, end long", rows), "key", "place")
+    intervals = frame(spark, "id int, key string, place string, start long, end long", rows)
+    pairs = overlapping_pairs(intervals, "key", "place")
     assert bag(pairs.select(F.least("earlier.id", "later.id"), F.greatest("earlier.id", "later.id"))) == bag(expected)
 
 
@@ -142,7 +164,9 @@ def test_sets_sharing_members_counts_the_widest_members_too(spark, dice, tile_si
 def test_recurring_pairs_do_not_depend_on_what_counts_as_a_crowd(spark, dice, crowd_size):
     people = [f"p{number}" for number in range(30)]
     seconds = [0, 3, 5, 6, 17, 21, 25, 500, DAY - 4, DAY - 1]
-    visits = [(dice.choice(people), dice.choice("xy"), dice.randrange(6) * DAY + dice.choice(seconds)) for _ in range(220)]
+    visits = [
+        (dice.choice(people), dice.choice("xy"), dice.randrange(6) * DAY + dice.choice(seconds)) for _ in range(220)
+    ]
     visits += [(person, "x", -100 * DAY) for person in people]
     visits += [(person, "z", day * DAY) for person in people[:10] for day in (20, 21)]
 
