@@ -80,14 +80,19 @@ def _stream(options: argparse.Namespace) -> None:
 
 @contextmanager
 def _stop_requests() -> Iterator[Event]:
-    """Turn an interrupt or a termination signal into an event, so that a job can stop at a safe point."""
+    """Turn the first interrupt or termination signal into an event, so that a job can stop at a safe point."""
     stop = Event()
-    before = {request: signal.signal(request, lambda *_: stop.set()) for request in (signal.SIGINT, signal.SIGTERM)}
+
+    def request_stop(number: int, _frame: object) -> None:
+        stop.set()
+        signal.signal(number, usual[number])
+
+    usual = {number: signal.signal(number, request_stop) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         yield stop
     finally:
-        for request, handler in before.items():
-            signal.signal(request, handler)
+        for number, handler in usual.items():
+            signal.signal(number, handler)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -136,7 +141,11 @@ def _typed_parameters(job: Callable, texts: dict[str, str]) -> dict[str, object]
 def _typed(text: str, kind: type) -> object:
     if typing.get_origin(kind) is Sequence:
         return [_typed(part, *typing.get_args(kind)) for part in text.split(",")]
-    return {date: date.fromisoformat, int: int, float: float}.get(kind, str)(text)
+    readers = {date: date.fromisoformat, int: int, float: float, bool: {"true": True, "false": False}.__getitem__}
+    try:
+        return readers.get(kind, str)(text)
+    except (KeyError, ValueError):
+        raise SystemExit(f"{text!r} is no {kind.__name__}.") from None
 
 
 def _assignment(text: str) -> tuple[str, str]:

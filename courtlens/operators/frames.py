@@ -22,7 +22,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from any plan that uses it."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:

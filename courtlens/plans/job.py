@@ -55,23 +55,13 @@ class Job:
     ) -> None:
         """Load the job's tables.
 
-        With ``resume``, tables that already hold this load are skipped. ``stop_before`` is asked ahead of
-        each table and ends the run, with :class:`RunStopped`, at a point where no table is half written.
+        With ``resume``, tables that already hold this load are skipped. ``stop_before`` is asked about each
+        table in turn. At the first yes, the tables ahead of it are finished and :class:`RunStopped` is raised.
         """
         pending = [table for table in self.tables if not (resume and target.holds(spark, table, load))]
-        if not pending:
-            log.info("Job %s is already loaded", self.name)
-            return
-        for table in self.sources:
-            check_columns(spark, source, table)
-        results = self.compute(load, *(read_table(spark, source, table) for table in self.sources))
-
-        def load_table(table: str) -> None:
-            target.write(table, results[table].select(*self.tables[table].names, "run_date"), load)
-            log.info("Loaded %s (%s, %s to %s)", table, load.mode, load.first, load.last)
-
         allowed = list(takewhile(lambda table: not (stop_before and stop_before(table)), pending))
-        map_concurrently(spark, load_table, allowed, target.tables_at_once)
+        if allowed:
+            self._load(spark, source, target, load, allowed)
         if allowed != pending:
             raise RunStopped(f"The run of {load.last} stopped before {pending[len(allowed)]}.")
 
@@ -82,6 +72,17 @@ class Job:
         of_load = (F.col("load_mode") == load.mode.value) & F.col("run_date").between(load.first, load.last)
         return {table: target.read(spark, table, schema).where(of_load) for table, schema in self.tables.items()}
 
+    def _load(self, spark: SparkSession, source: Source, target: Target, load: Load, tables: Sequence[str]) -> None:
+        for table in self.sources:
+            check_columns(spark, source, table)
+        results = self.compute(load, *(read_table(spark, source, table) for table in self.sources))
+
+        def write(table: str) -> None:
+            target.write(table, results[table].select(*self.tables[table].names, "run_date"), load)
+            log.info("Loaded %s (%s, %s to %s)", table, load.mode, load.first, load.last)
+
+        map_concurrently(spark, write, tables, target.tables_at_once)
+
 
 def counted(*keys: str) -> StructType:
     """The schema of a table that counts distinct records per group."""

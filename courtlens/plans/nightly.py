@@ -49,7 +49,7 @@ def run_night(
     ``resume`` to skip the tables that it finished. ``stop_before`` is described at :meth:`Job.run`.
     """
     load = Load.for_night(run_date, go_live)
-    for job in ALL_JOBS if with_device_auth else LIVE_JOBS:
+    for job in _jobs(with_device_auth):
         job.run(spark, source, target, load, resume=resume, stop_before=stop_before)
     return load
 
@@ -68,15 +68,16 @@ def nightly_run(
     target: str | None = None,
     run_dates: Sequence[date] = (GO_LIVE, GO_LIVE + timedelta(days=1)),
     go_live: date = GO_LIVE,
+    with_device_auth: bool = False,
 ) -> DataFrame:
     """Run the given nights in turn, and report what each wrote to each table and what the table then held."""
     folder = FolderTarget(target or fresh_folder(spark, "nightly"))
     reports = []
     for run_date in run_dates:
-        load = run_night(spark, source, folder, run_date, go_live)
+        load = run_night(spark, source, folder, run_date, go_live, with_device_auth=with_device_auth)
         written = F.col("run_date") == run_date
         report = (
-            _stored_rows(spark, folder)
+            _stored_rows(spark, folder, _jobs(with_device_auth))
             .groupBy(F.lit(str(run_date)).alias("night"), "result_table", F.lit(load.mode.value).alias("load_mode"))
             .agg(
                 F.count_if(written).alias("rows_written"),
@@ -108,7 +109,7 @@ def nightly_run_restart(
         log.warning("Run failed and is started again: %s", failure)
         run_night(spark, source, folder, run_date, resume=True)
     return (
-        _stored_rows(spark, folder)
+        _stored_rows(spark, folder, LIVE_JOBS)
         .groupBy("result_table")
         .agg(
             F.count_if(F.col("run_date") == night_before).alias("earlier_rows"),
@@ -118,9 +119,13 @@ def nightly_run_restart(
     )
 
 
-def _stored_rows(spark: SparkSession, folder: FolderTarget) -> DataFrame:
+def _jobs(with_device_auth: bool) -> Sequence[Job]:
+    return ALL_JOBS if with_device_auth else LIVE_JOBS
+
+
+def _stored_rows(spark: SparkSession, folder: FolderTarget, jobs: Sequence[Job]) -> DataFrame:
     """Each stored row's table, run date and counted records, plus an undated row that keeps empty tables listed."""
-    schemas = {table: schema for job in LIVE_JOBS for table, schema in job.tables.items()}
+    schemas = {table: schema for job in jobs for table, schema in job.tables.items()}
     stored = (
         folder.read(spark, table, schema).select(
             F.lit(table).alias("result_table"),

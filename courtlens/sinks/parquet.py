@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlens.storage import exists
 
@@ -42,7 +43,7 @@ def replace_days(rows: DataFrame, folder: str, day_column: str, days: Collection
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
     if stored_days:
         for day in stored_days - distinct_days(rows, day_column):
-            replace_folder(rows.drop(day_column).limit(0), f"{folder}/{day_column}={day}")
+            replace_folder(rows.drop(day_column).where(F.lit(False)), f"{folder}/{day_column}={day}")
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> set[date]:

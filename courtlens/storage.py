@@ -46,7 +46,8 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "snapshot")
-    rows.write.parquet(folder)
+    # Dictionaries would make repeated ids look far smaller on disk than they are in a broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     filesystem, own_folder = _locate(spark, folder)
     filesystem.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_INTERVAL = "5 seconds"
 
+_POLL_SECONDS = 0.2
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its progress in one folder on shared storage.
@@ -37,11 +39,12 @@ class StreamJob(ABC):
         return self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def follow(self, *streams: DataFrame, stop: Event, interval: str = DEFAULT_INTERVAL) -> None:
-        """Run until ``stop`` is set or a batch fails. A batch that is cut short is repeated at the next start."""
+        """Run until a batch fails, or until ``stop`` is set and the batch in hand has been stored."""
         query = self.start(*streams, interval=interval)
         try:
-            while not stop.is_set() and not query.awaitTermination(1):
+            while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
                 continue
+            _await_batch_in_hand(query)
         finally:
             query.stop()
 
@@ -58,3 +61,13 @@ class StreamJob(ABC):
 def on_changes(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A sink that hands ``store`` each batch's new or changed rows and the batch's number."""
     return stream.writeStream.outputMode("update").foreachBatch(store)
+
+
+def _await_batch_in_hand(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        return (query.lastProgress or {}).get("timestamp")
+
+    # With a backlog the query is never idle, and only a new progress report shows that a batch has ended.
+    before = last_report()
+    while query.status["isTriggerActive"] and last_report() == before and not query.awaitTermination(_POLL_SECONDS):
+        continue

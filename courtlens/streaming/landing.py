@@ -58,22 +58,27 @@ class MessageIngest(StreamJob):
 
 
 class LabelledExits(StreamJob):
-    """Appends every complete exit with the bands and energy classes of the nightly parking job."""
+    """Appends every complete exit with the bands and energy classes of the nightly parking job.
+
+    With one table to write, Spark's own file sink is enough to store each batch exactly once.
+    """
+
+    SCHEMA = _message_schema(
+        "rowkey", "courtid", "carnum", "car_energy", "car_sub_energy", "stoptimelevel", "intimelevel", "out_day"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = _message_schema(
-            "rowkey", "courtid", "carnum", "car_energy", "car_sub_energy", "stoptimelevel", "intimelevel", "out_day"
-        )
-        self.exits = AppendTable(spark, f"{folder}/labelled_exits", schema)
+        self.exits_folder = f"{folder}/labelled_exits"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         exits = stay_messages(messages).where(accepted("car_parking"))
-        return on_changes(exits.withColumns({**stay_labels(), "out_day": written_day("outtime")}), self.exits.append)
+        labelled = exits.withColumns({**stay_labels(), "out_day": written_day("outtime")})
+        return labelled.select(*self.SCHEMA.names).writeStream.format("parquet").option("path", self.exits_folder)
 
     def read(self) -> DataFrame:
         """One row per exit message, repeats included."""
-        return self.exits.read()
+        return self.spark.read.schema(self.SCHEMA).parquet(self.exits_folder)
 
 
 def stream_car_ingest(spark: SparkSession, source: str | PathLike, target: str | None = None) -> DataFrame:

@@ -65,6 +65,7 @@ def test_list_describes_the_jobs(capsys):
         ("run access_sessions --source x --set pause=1", "it takes: max_pause"),
         ("run access_sessions --database-table device_access=passes", "needs --database"),
         ("run access_sessions --source x --split device_access=id,1,9,2", "is no --database-table"),
+        ("run nightly_run --source x --set with_device_auth=maybe", "'maybe' is no bool"),
         ("stream PaymentTotals --kafka broker.example:9092 --topic t --target x", "reads the parking topic"),
     ],
 )

@@ -86,6 +86,7 @@ def test_the_console_prints_ten_messages_and_resumes_after_a_stop(spark, odd_tab
 
     consumed = job.catch_up(stream_table(spark, odd_tables, "car_stream"))
     assert_matches_sql(consumed, console.car_stream_console, odd_tables)
+    assert len(printed) == 1, "the batch in hand was finished, so it is not repeated"
 
 
 def test_a_failed_batch_fails_the_job(spark, odd_tables, tmp_path):
