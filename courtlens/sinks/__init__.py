@@ -3,8 +3,8 @@
 from courtlens.sinks.append import AppendTable
 from courtlens.sinks.database import DatabaseTarget
 from courtlens.sinks.folder import FolderTarget
-from courtlens.sinks.keyed import KeyedTable
+from courtlens.sinks.keyed import KeyedTable, TotalsTable
 
 Target = FolderTarget | DatabaseTarget
 
-__all__ = ["AppendTable", "DatabaseTarget", "FolderTarget", "KeyedTable", "Target"]
+__all__ = ["AppendTable", "DatabaseTarget", "FolderTarget", "KeyedTable", "Target", "TotalsTable"]

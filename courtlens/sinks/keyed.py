@@ -1,65 +1,45 @@
-"""A Parquet table with one current row per key, updated in numbered batches.
-
-Parquet cannot change a row in place, and rewriting a large table for every batch does not scale.
-So a batch writes only its own rows, to ``batch=<number>``, and readers take each key's newest row.
-Earlier folders are never changed: an interrupted batch loses nothing, and a replayed one writes the
-same folder again.
-
-To keep reading cheap, every 16th batch also takes in the 15 before it, every 256th the 255 before
-it, and so on. A reader therefore opens at most 15 folders of each size.
-"""
+"""Tables with one row per key: the latest row, or running totals."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from courtlens.functions.text import all_of
-from courtlens.operators.frames import conform, no_rows
+from courtlens.operators.frames import conform
 from courtlens.operators.latest import latest_rows
-from courtlens.sinks.parquet import is_complete, replace_folder
-from courtlens.sources.schemas import BIGINT, table_schema
-from courtlens.storage import cached, checkpoint
-
-# The numbers of batches that a folder can stand for, largest first.
-_SPANS = [16**power for power in range(7, -1, -1)]
+from courtlens.sinks.batched import BatchedTable
+from courtlens.storage import checkpoint
 
 # A lookup that wants more values of the sort column than this reads the files unfiltered.
 _MAX_FILTER_VALUES = 1000
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """The table in ``folder``. Batches are numbered from 0 without gaps, as a stream numbers them.
+class KeyedTable(BatchedTable):
+    """Each key's most recently written row.
 
-    ``sorted_by`` names a column that never changes for a key, typically a day. Files are sorted by
-    it, which lets :meth:`lookup` skip most of them.
+    ``sorted_by`` names a column that never changes for a key, such as the hour in which it first arrived.
+    Files are sorted by it, which lets :meth:`lookup` skip most of them.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
-    keys: Sequence[str]
     sorted_by: str | None = None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        batches = self.live_batches() if before is None else _batches_covering(0, before)
-        stored = self._stored(batches)
-        return self._newest(stored) if len(batches) > 1 else stored.drop("batch")
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert ``rows``, one per key, or replace the stored rows of their keys."""
+        self._write(rows, batch)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows, as they were before a batch, that agree with a row of ``wanted`` in all its columns."""
-        stored = self._stored(_batches_covering(0, before))
+        stored = self._stored(0, before)
         if before and self.sorted_by in wanted.columns:
             values = [value for (value,) in wanted.select(self.sorted_by).distinct().take(_MAX_FILTER_VALUES + 1)]
             if len(values) <= _MAX_FILTER_VALUES:
                 column = F.col(self.sorted_by)
                 stored = stored.where(column.isin([v for v in values if v is not None]) | column.isNull())
         agrees = all_of(F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns)
-        return self._newest(stored.alias("stored").join(wanted.alias("wanted"), agrees, "left_semi"))
+        return self._combine(stored.alias("stored").join(wanted.alias("wanted"), agrees, "left_semi"))
 
     def newer(self, changes: DataFrame, order: Sequence[str], before: int) -> DataFrame:
         """Each key's greatest change by the ``order`` columns, if it is greater than the stored row."""
@@ -72,67 +52,22 @@ class KeyedTable:
         rivals = stored.withColumn("_stored", F.lit(True)).unionByName(latest.withColumn("_stored", F.lit(False)))
         return latest_rows(rivals, self.keys, [*order, "_stored"], others).where(~F.col("_stored")).drop("_stored")
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert ``rows``, one per key, or replace the stored rows of their keys."""
-        if is_complete(self.spark, self._path(batch + 1)):
-            raise ValueError(f"{self.folder} already holds batches after {batch}; they belong to another run.")
-        rows = conform(rows, self.schema)
-        absorbed = _batches_covering(batch + 1 - _span(batch), batch)
-        if absorbed:
-            rows = self._newest(self._stored(absorbed).unionByName(rows.withColumn("batch", F.lit(batch))))
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
-        replace_folder(rows, self._path(batch))
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.keys, ["batch"], self._values).select(*self.schema.names)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Without rebalancing, every batch of a stream would write one file per partition of its state.
+        rows = rows.hint("rebalance")
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
+
+@dataclass(frozen=True)
+class TotalsTable(BatchedTable):
+    """Each key's sums. A batch stores only what it adds, so its cost does not depend on the table's size."""
 
     def add(self, changes: DataFrame, batch: int) -> None:
-        """Add every non-key column of ``changes`` to the stored totals of its key."""
-        sums = [F.sum(name).alias(name) for name in self._values]
-        net = changes.groupBy(*self.keys).agg(*sums)
-        if batch == 0:
-            self.upsert(net, batch)
-            return
-        with cached(net):
-            so_far = self.lookup(net.select(*self.keys), before=batch)
-            self.upsert(so_far.unionByName(net).groupBy(*self.keys).agg(*sums), batch)
-
-    def live_batches(self) -> list[int]:
-        """The folders that a reader needs. The others may be expired once a later batch has finished."""
-        live, covered = [], 0
-        for span in _SPANS:
-            while is_complete(self.spark, self._path(covered + span - 1)):
-                covered += span
-                live.append(covered - 1)
-        return live
-
-    def next_batch(self) -> int:
-        """The number for the next batch of a writer that is not a stream."""
-        return max(self.live_batches(), default=-1) + 1
-
-    @property
-    def _values(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.keys]
-
-    def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch}"
-
-    def _stored(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, *table_schema(batch=BIGINT)])
-        if not batches:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batches))
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        return latest_rows(stored, self.keys, ["batch"], self._values).select(*self.schema.names)
-
-
-def _span(batch: int) -> int:
-    return next(span for span in _SPANS if (batch + 1) % span == 0)
-
-
-def _batches_covering(start: int, stop: int) -> list[int]:
-    """The fewest folders that together stand for the batches from ``start`` up to ``stop``, exclusive."""
-    batches = []
-    while stop > start:
-        batches.append(stop - 1)
-        stop -= _span(stop - 1)
-    return batches
+        """Add every non-key column of ``changes`` to the totals of its key."""
+        self._write(self._combine(changes), batch)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return conform(rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._values)), self.schema)

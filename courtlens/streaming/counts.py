@@ -14,7 +14,7 @@ from courtlens.operators.frames import keep_parsed
 from courtlens.records.acceptance import accepted
 from courtlens.records.dimensions import with_court
 from courtlens.records.parking import decoded_messages, stay_messages
-from courtlens.sinks import AppendTable, KeyedTable
+from courtlens.sinks import AppendTable, TotalsTable
 from courtlens.sources import SCHEMAS, read_table, stream_table
 from courtlens.sources.schemas import BIGINT, table_schema
 from courtlens.storage import cached, fresh_folder
@@ -31,7 +31,7 @@ class DailyPassCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = table_schema(*self.KEYS, countnum=BIGINT)
-        self.counts = KeyedTable(spark, f"{folder}/daily_pass_counts", schema, self.KEYS, sorted_by="updatetimeday")
+        self.counts = TotalsTable(spark, f"{folder}/daily_pass_counts", schema, self.KEYS)
 
     def writer(self, access: DataFrame) -> DataStreamWriter:
         passes = access.where(accepted("device_access")).withColumns(
@@ -52,7 +52,7 @@ class StayLengthCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = table_schema(*self.KEYS, countnum=BIGINT)
-        self.counts = KeyedTable(spark, f"{folder}/stay_length_counts", schema, self.KEYS)
+        self.counts = TotalsTable(spark, f"{folder}/stay_length_counts", schema, self.KEYS)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         exits = stay_messages(messages).where(filled("rowkey") & accepted("car_parking"))
@@ -83,7 +83,7 @@ class ExitWindows(StreamJob):
         super().__init__(spark, folder)
         keys = ("courtid", "window_start")
         schema = table_schema(*keys, exits=BIGINT)
-        self.windows = KeyedTable(spark, f"{folder}/exit_windows", schema, keys, sorted_by="window_start")
+        self.windows = TotalsTable(spark, f"{folder}/exit_windows", schema, keys)
         self.late_messages = AppendTable(spark, f"{folder}/late_messages", SCHEMAS["car_stream"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -128,6 +128,6 @@ def stream_car_exit_windows(spark: SparkSession, source: str | PathLike, target:
     return job.catch_up(stream_table(spark, source, "car_stream"))
 
 
-def _count_records(records: DataFrame, counts: KeyedTable) -> DataStreamWriter:
+def _count_records(records: DataFrame, counts: TotalsTable) -> DataStreamWriter:
     new_records = first_sightings(records.select(*counts.keys, "rowkey"))
     return on_changes(new_records.withColumn("countnum", F.lit(1)), counts.add)

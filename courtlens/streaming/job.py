@@ -7,6 +7,8 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from courtlens.operators.frames import no_rows
+
 DEFAULT_INTERVAL = "5 seconds"
 
 _POLL_SECONDS = 0.2
@@ -60,7 +62,13 @@ class StreamJob(ABC):
 
 def on_changes(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A sink that hands ``store`` each batch's new or changed rows and the batch's number."""
-    return stream.writeStream.outputMode("update").foreachBatch(store)
+
+    def store_adaptively(rows: DataFrame, batch: int) -> None:
+        # A stateful stream's batches come in a copy of the session that has adaptive execution off. The union
+        # moves them back to the caller's session, which merges small partitions and splits hot ones.
+        store(no_rows(stream.sparkSession, rows.schema).unionByName(rows), batch)
+
+    return stream.writeStream.outputMode("update").foreachBatch(store_adaptively)
 
 
 def _await_batch_in_hand(query: StreamingQuery) -> None:

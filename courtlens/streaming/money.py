@@ -19,7 +19,7 @@ from courtlens.functions.times import date_text, exact_time
 from courtlens.operators.frames import keep_parsed, stack
 from courtlens.records.parking import MESSAGE_ORDER, stay_messages
 from courtlens.records.payments import TRADE, pair_up
-from courtlens.sinks import KeyedTable
+from courtlens.sinks import KeyedTable, TotalsTable
 from courtlens.sources import stream_table
 from courtlens.sources.schemas import BIGINT, table_schema
 from courtlens.storage import cached, fresh_folder
@@ -40,12 +40,8 @@ class ParkingTakings(StreamJob):
             keys=["first_hour", "rowkey"],
             sorted_by="first_hour",
         )
-        self.takings = KeyedTable(
-            spark,
-            f"{folder}/daily_takings",
-            table_schema("courtid", **figures),
-            keys=["courtid", "out_day"],
-            sorted_by="out_day",
+        self.takings = TotalsTable(
+            spark, f"{folder}/daily_takings", table_schema("courtid", **figures), keys=["courtid", "out_day"]
         )
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -89,12 +85,8 @@ class PaymentTotals(StreamJob):
             keys=["first_hour", TRADE, "side", *self.GROUP],
             sorted_by="first_hour",
         )
-        self.totals = KeyedTable(
-            spark,
-            f"{folder}/payment_totals",
-            table_schema(*self.GROUP, payments=BIGINT, money=AMOUNT_TYPE),
-            keys=self.GROUP,
-            sorted_by="pay_date",
+        self.totals = TotalsTable(
+            spark, f"{folder}/payment_totals", table_schema(*self.GROUP, payments=BIGINT, money=AMOUNT_TYPE), self.GROUP
         )
 
     def writer(self, records: DataFrame, orders: DataFrame) -> DataStreamWriter:

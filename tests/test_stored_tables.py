@@ -1,10 +1,10 @@
-"""Tables that jobs store besides their result, and the keyed table beneath merges and streams."""
+"""Tables that jobs store besides their result, and the batched tables beneath merges and streams."""
 
 import pytest
 
 from courtlens.quality.rows import rejected_rows_quarantine
 from courtlens.reports.access.traffic import device_access_detail_by_day
-from courtlens.sinks import KeyedTable
+from courtlens.sinks import KeyedTable, TotalsTable
 from courtlens.sources import SCHEMAS, read_table
 from courtlens.sources.schemas import BIGINT, table_schema
 from tests.support import bag, frame, write_tables
@@ -12,6 +12,11 @@ from tests.support import bag, frame, write_tables
 
 @pytest.fixture
 def table(spark, tmp_path):
+    return TotalsTable(spark, str(tmp_path), table_schema("key", total=BIGINT), ["key"])
+
+
+@pytest.fixture
+def keyed(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), table_schema("key", total=BIGINT), ["key"], sorted_by="key")
 
 
@@ -40,11 +45,20 @@ def test_an_unfinished_batch_is_invisible_and_its_replay_counts_once(spark, tabl
     assert bag(table.read()) == bag([("a", 11)])
 
 
-def test_a_stream_that_lost_its_progress_cannot_write_over_history(spark, table):
+def test_the_latest_rows_stay_right_while_old_batches_are_absorbed(spark, keyed):
+    for batch in range(18):
+        keyed.upsert(totals(spark, {None: batch, f"k{batch % 5}": batch}), batch)
+
+    assert bag(keyed.read()) == bag({None: 17, "k0": 15, "k1": 16, "k2": 17, "k3": 13, "k4": 14}.items())
+    wanted = frame(spark, "key string", [(None,), ("k2",), ("absent",)])
+    assert bag(keyed.lookup(wanted, before=17)) == bag([(None, 16), ("k2", 12)])
+
+
+def test_a_stream_that_lost_its_progress_cannot_write_over_history(spark, keyed):
     for batch in range(2):
-        table.upsert(totals(spark, {"a": batch}), batch)
+        keyed.upsert(totals(spark, {"a": batch}), batch)
     with pytest.raises(ValueError, match="another run"):
-        table.upsert(totals(spark, {"a": 9}), 0)
+        keyed.upsert(totals(spark, {"a": 9}), 0)
 
 
 def test_access_detail_has_one_folder_per_day_and_survives_a_second_run(spark, odd_tables, tmp_path):
