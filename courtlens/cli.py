@@ -8,7 +8,7 @@ import signal
 import typing
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from threading import Event
 
 from pyspark.sql import SparkSession
@@ -19,6 +19,7 @@ from courtlens.registry import job_functions, stream_jobs
 from courtlens.session import STREAMING_SETTINGS, build_session
 from courtlens.sinks import DatabaseTarget, FolderTarget, Target
 from courtlens.sources import SCHEMAS, Database, Partitioning, Source, read_topic, stream_table
+from courtlens.sources.database import Bound
 from courtlens.streaming.job import DEFAULT_INTERVAL
 
 
@@ -158,12 +159,18 @@ def _assignment(text: str) -> tuple[str, str]:
 def _split(text: str) -> tuple[str, Partitioning]:
     table, bounds = _assignment(text)
     try:
-        column, lower, upper, connections = bounds.split(",")
-        return table, Partitioning(column, lower, upper, int(connections))
+        column, lower, upper, connections = bounds.rsplit(",", 3)
+        return table, Partitioning(column, _bound(lower), _bound(upper), int(connections))
     except ValueError:
         raise argparse.ArgumentTypeError(f"expected COLUMN,LOWER,UPPER,CONNECTIONS, got {bounds!r}") from None
 
 
+def _bound(text: str) -> Bound:
+    if text.lstrip("-").isdigit():
+        return int(text)
+    return datetime.fromisoformat(text) if ":" in text else date.fromisoformat(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     assignments = {"action": "append", "default": [], "type": _assignment}
     sources = argparse.ArgumentParser(add_help=False)

@@ -73,14 +73,15 @@ def blocked_card_passes(spark: SparkSession, source: Source) -> DataFrame:
     # Straight after the join, the distinct would rely on its partitioning and keep a hot holder from being split.
     suspects = checkpoint(doubtful.select("rowkey", *_HOLDER, "moment")).distinct()
 
-    their_states = join_summary(states, suspects.select(*_HOLDER).distinct(), _HOLDER, "left_semi")
-    held = aggregate_covering(suspects, their_states, _HOLDER, sums=["cards", "in_order"], maxima=["start"])
+    held = aggregate_covering(
+        suspects, _states_around(states, suspects), _HOLDER, sums=["cards", "in_order"], maxima=["saved"]
+    )
     return held.where(F.col("in_order") == 0).select(
         "rowkey",
         *(F.col(holder_name).alias(name) for name, holder_name in _AS_HOLDER.items()),
         moment_text("moment").alias("updatetime"),
         F.col("cards").alias("cards_held"),
-        moment_text("start").alias("last_change"),
+        moment_text("saved").alias("last_change"),
     )
 
 
@@ -116,3 +117,10 @@ def _doubtful_spans(states: DataFrame) -> DataFrame:
         F.least(F.max(F.when(blocked, F.col("end"))), F.min(F.when(for_good, F.col("start")))).alias("end"),
     )
     return spans.where(F.col("start") < F.col("end"))
+
+
+def _states_around(states: DataFrame, passes: DataFrame) -> DataFrame:
+    """The states, with the moment they were ``saved``, cut to the time from their holder's first pass to the last."""
+    active = passes.groupBy(*_HOLDER).agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+    cut = {"saved": F.col("start"), "start": F.greatest("start", "first"), "end": F.least("end", F.col("last") + 1)}
+    return join_summary(states, active, _HOLDER).withColumns(cut).where(F.col("start") < F.col("end"))

@@ -3,28 +3,55 @@
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+Bound = int | date | datetime
+
 # Rows are fetched and inserted in blocks, and timestamps stay wall-clock times.
 _SPARK_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
-# Without these MySQL ignores both block sizes and may garble Chinese text.
-_MYSQL_PROPERTIES = {"characterEncoding": "utf-8", "useCursorFetch": "true", "rewriteBatchedStatements": "true"}
+# Defaults per kind of database. Spark finds a jar that came with ``--jars`` only if its class is named.
+# Without the other three, MySQL ignores both block sizes and may garble Chinese text.
+_DEFAULT_PROPERTIES = {
+    "postgresql": {"driver": "org.postgresql.Driver"},
+    "mysql": {
+        "driver": "com.mysql.cj.jdbc.Driver",
+        "characterEncoding": "utf-8",
+        "useCursorFetch": "true",
+        "rewriteBatchedStatements": "true",
+    },
+}
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How to split a read over several connections, by ranges of a number, date or timestamp column.
+    """How to split a read over several connections, by ranges of a number, date or timestamp.
 
+    ``column`` is SQL in the database's dialect, so a table with only text keys can be split by their hash.
     The bounds only place the cuts: rows outside them and null values are read too.
     """
 
     column: str
-    lower: object
-    upper: object
+    lower: Bound
+    upper: Bound
     connections: int
 
+    def conditions(self) -> list[str]:
+        """One condition per connection. Spark's own ranges take neither expressions nor wall-clock times."""
+        width = self.upper - self.lower
+        cuts = sorted({self.lower + width * step // self.connections for step in range(1, self.connections)})
+        if not cuts:
+            return ["1 = 1"]
+        values = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
+        return [
+            f"{self.column} < {values[0]} OR {self.column} IS NULL",
+            *(f"{self.column} >= {low} AND {self.column} < {high}" for low, high in pairwise(values)),
+            f"{self.column} >= {values[-1]}",
+        ]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -41,19 +68,18 @@ class Database:
     @classmethod
     def mysql(cls, host: str, name: str, user: str, password: str, port: int = 3306) -> "Database":
         """A MySQL database."""
-        return cls(f"jdbc:mysql://{host}:{port}/{name}", {"user": user, "password": password, **_MYSQL_PROPERTIES})
+        return cls(f"jdbc:mysql://{host}:{port}/{name}", {"user": user, "password": password})
+
+    @property
+    def connection_properties(self) -> dict[str, str]:
+        """The given properties on top of the defaults for this kind of database."""
+        kind = self.url.removeprefix("jdbc:").partition(":")[0]
+        return {**_DEFAULT_PROPERTIES.get(kind, {}), **self.properties}
 
     def read_table(self, spark: SparkSession, table: str, split: Partitioning | None = None) -> DataFrame:
         """A table or view. Spark passes filters and the choice of columns on to the database."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
-        if split:
-            reader = reader.options(
-                partitionColumn=split.column,
-                lowerBound=str(split.lower),
-                upperBound=str(split.upper),
-                numPartitions=split.connections,
-            )
-        return reader.load()
+        conditions = split.conditions() if split else None
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
 
     def read_query(self, spark: SparkSession, query: str, split: Partitioning | None = None) -> DataFrame:
         """The answer to a query in the database's own dialect, with the column types that it reports."""
@@ -61,18 +87,18 @@ class Database:
 
     def append(self, rows: DataFrame, table: str, connections: int) -> None:
         """Insert rows from the executors, in one transaction per connection."""
-        rows.write.format("jdbc").options(**self._options(table), numPartitions=connections).mode("append").save()
+        rows.write.option("numPartitions", connections).jdbc(self.url, table, "append", self._options())
 
     def execute(self, spark: SparkSession, statement: str) -> int:
         """Run and commit a statement that returns no rows, and give the number of rows it changed."""
         with closing(self._connect(spark)) as connection, closing(connection.createStatement()) as command:
             return command.executeLargeUpdate(statement)
 
-    def _options(self, table: str) -> dict[str, str]:
-        return {**_SPARK_OPTIONS, **self.properties, "url": self.url, "dbtable": table}
+    def _options(self) -> dict[str, str]:
+        return {**_SPARK_OPTIONS, **self.connection_properties}
 
     def _connect(self, spark: SparkSession):
         properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
+        for name, value in self.connection_properties.items():
             properties.setProperty(name, value)
         return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)

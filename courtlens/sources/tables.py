@@ -41,6 +41,8 @@ def stream_table(
     spark: SparkSession, folder: str | PathLike, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table in a folder as a stream: first the files that are there, then those that arrive."""
+    if isinstance(folder, Mapping):
+        raise TypeError("Only a folder can be read as a stream, not catalog or database tables.")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # By default Spark skips files a week older than the newest it has seen; here none is too late.
     reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **limit)

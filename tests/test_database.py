@@ -43,6 +43,22 @@ def test_a_query_gives_the_same_rows_over_any_number_of_connections(spark, datab
     assert bag(split) == bag(database.read_query(spark, query)) == bag([*STALE, ("甲", 11), ("乙", 900), ("丙", None)])
 
 
+@pytest.mark.parametrize(("lower", "upper", "connections"), [(0, 9, 1), (3, 4, 8), (5, 5, 2), (9, -9, 4)])
+def test_no_choice_of_bounds_loses_or_doubles_a_row(spark, database, lower, upper, connections):
+    database.execute(spark, "INSERT INTO counts VALUES ('', 1), ('abc', 1), ('abcd', 1), (NULL, 1)")
+    split = database.read_table(spark, "counts", Partitioning("LENGTH(label)", lower, upper, connections))
+    assert bag(split) == bag(database.read_table(spark, "counts"))
+
+
+def test_a_read_can_be_split_by_time(spark, database):
+    times = [datetime(2019, 1, 1), datetime(2020, 3, 1), datetime(2020, 3, 2), datetime(2020, 3, 8, 2, 30)]
+    database.execute(spark, "CREATE TABLE records (pay_time TIMESTAMP)")
+    database.execute(spark, "INSERT INTO records VALUES (NULL), " + ", ".join(f"('{time}')" for time in times))
+    split = Partitioning("pay_time", datetime(2020, 3, 1), datetime(2020, 3, 4), connections=3)
+    records = database.read_table(spark, "records", split)
+    assert bag(records.select("pay_time", F.spark_partition_id())) == bag(zip([None, *times], [0, 0, 0, 1, 2]))
+
+
 def test_a_job_can_read_its_source_from_a_database(spark, database):
     texts = ", ".join(f"{name} VARCHAR(20)" for name in ("uuid", "name", "province", "city", "district"))
     database.execute(spark, f"CREATE TABLE courts ({texts}, update_time TIMESTAMP)")
@@ -129,4 +145,5 @@ def test_addresses_are_built_and_passwords_stay_out_of_logs():
     mysql = Database.mysql("db.example", "dashboards", "writer", "made-up", port=3307)
     assert postgresql.url == "jdbc:postgresql://db.example:5432/billing"
     assert mysql.url == "jdbc:mysql://db.example:3307/dashboards"
+    assert Database(mysql.url).connection_properties["rewriteBatchedStatements"] == "true"
     assert "made-up" not in repr(postgresql) + repr(DatabaseTarget(mysql))
