@@ -26,8 +26,8 @@ _TAKINGS = table_schema("courtid", out_day=DateType(), stays=BIGINT, paid_total=
 class DailyTakings:
     """Takings per court and day, stored in a folder with one subfolder per day.
 
-    Beside them lie the bookings they were first computed from and the latest correction of each stay.
-    A merge recomputes only the days that a changed stay enters or leaves.
+    Beside them lie the bookings they were first computed from, one per stay, court and day, and the latest
+    correction of each stay. A merge recomputes only the days that a changed stay enters or leaves.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,7 +38,8 @@ class DailyTakings:
 
     def start(self, parking: DataFrame) -> None:
         """Compute all takings from the parking table. Corrections that were merged earlier stay in force."""
-        bookings = _as_bookings(parking).where(F.col("out_day").isNotNull())
+        dated = _as_bookings(parking).where(F.col("out_day").isNotNull())
+        bookings = dated.groupBy("rowkey", "courtid", "out_day").agg(F.sum("paid").alias("paid"))
         replace_folder(bookings.sortWithinPartitions("out_day"), self.bookings_folder)
         takings = _takings(_corrected(self._bookings(), self.corrections.read()))
         replace_folder(takings.hint("rebalance", "out_day"), self.takings_folder, "out_day")
@@ -88,5 +89,5 @@ def _takings(bookings: DataFrame) -> DataFrame:
     return (
         bookings.where(F.col("out_day").isNotNull())
         .groupBy("courtid", "out_day")
-        .agg(F.count_distinct("rowkey").alias("stays"), total_cents("paid").alias("paid_total"))
+        .agg(F.count("*").alias("stays"), total_cents("paid").alias("paid_total"))
     )

@@ -45,6 +45,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str],
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits oversized
     partitions. It can only split when both sides come straight from a shuffle, so the summary must
-    not hand its own partitioning on to the join.
+    not hand its own partitioning on to the join. It goes by compressed bytes, so exact copies among
+    ``rows`` should have been combined first.
     """
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)

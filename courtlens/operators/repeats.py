@@ -12,14 +12,32 @@ from pyspark.sql import functions as F
 
 from courtlens.storage import snapshot
 
+# A key with more rows than this is hot. A fixed number of the hottest are broadcast; any others get the
+# same result from the ordinary join.
+_HOT_ROWS = 10_000
+_BROADCAST_KEYS = 10_000
+
 
 def mark_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``repeats``: at least the number of rows with this key, or null if the key is surely alone."""
+    """Add ``repeats``: at least the number of rows with this key, or null if the key is surely alone.
+
+    The stored counts have a known size, so Spark broadcasts them if they are small and shuffles the rows
+    otherwise. Rows of the hottest keys learn their count beforehand and are salted with their input
+    partition for that shuffle. Adaptive execution alone could miss them, because it measures bytes and
+    copies compress to almost none.
+    """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    counts = hashed.groupBy("_hash").agg(F.count("*").alias("repeats"))
-    # Once stored, the counts have a known size. Spark broadcasts them if it is small, and otherwise
-    # shuffles both sides and splits the partition of a hot key.
-    return hashed.join(snapshot(counts.where(F.col("repeats") > 1)), "_hash", "left").drop("_hash")
+    repeated = snapshot(hashed.groupBy("_hash").agg(F.count("*").alias("repeats")).where(F.col("repeats") > 1))
+
+    hottest = repeated.where(F.col("repeats") > _HOT_ROWS).orderBy(F.desc("repeats")).limit(_BROADCAST_KEYS)
+    salted = F.when(F.col("_hot").isNull(), F.col("_hash")).otherwise(F.spark_partition_id())
+    return (
+        hashed.join(F.broadcast(hottest.withColumnRenamed("repeats", "_hot")), "_hash", "left")
+        .withColumn("_hash", salted)
+        .join(repeated, "_hash", "left")
+        .withColumn("repeats", F.coalesce("_hot", "repeats"))
+        .drop("_hash", "_hot")
+    )
 
 
 def keep_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

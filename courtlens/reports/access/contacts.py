@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.functions.times import MINUTE, moment_text, period
+from courtlens.functions.times import MINUTE, midnight, moment_text, period
 from courtlens.functions.vocabulary import CLUBHOUSE_DOOR
 from courtlens.operators.components import connected_components
 from courtlens.operators.frames import join_summary
 from courtlens.operators.meetings import recurring_pairs
-from courtlens.operators.repeats import keep_repeats
 from courtlens.records.access import timed_passes
 from courtlens.sources import Source, read_table
 from courtlens.storage import checkpoint, snapshot
@@ -57,16 +56,15 @@ def access_contact_tracing(
     The hops form one plan, in which Spark shuffles the passes once by person and once by slot for all of them.
     """
     passes = timed_passes(read_table(spark, source, "device_access"), "userid", "courtuuid", "devicename")
-    presence = passes.withColumn("slot", period("moment", CONTACT_SLOT))
-    in_company = snapshot(keep_repeats(presence, _SPOT).select("userid", *_SPOT))
+    presence = snapshot(passes.withColumn("slot", period("moment", CONTACT_SLOT)).select("userid", *_SPOT).distinct())
 
-    at_origin = (F.col("devicename") == device) & (F.col("updatetime") < before.isoformat())
+    at_origin = (F.col("devicename") == device) & (F.col("slot") < midnight(before) // CONTACT_SLOT)
     starters = snapshot(_first_reached(presence.where(at_origin).withColumn("hops", F.lit(0))))
     reached = starters
     for _ in range(max_hops):
-        carriers = in_company.join(reached, "userid").where(F.col("slot") > F.col("since"))
+        carriers = presence.join(reached, "userid").where(F.col("slot") > F.col("since"))
         exposed = carriers.groupBy(*_SPOT).agg((F.min("hops") + 1).alias("hops"))
-        reached = starters.unionByName(_first_reached(join_summary(in_company, exposed, _SPOT)))
+        reached = starters.unionByName(_first_reached(join_summary(presence, exposed, _SPOT)))
 
     return (
         reached.groupBy("userid")

@@ -69,9 +69,9 @@ def blocked_card_passes(spark: SparkSession, source: Source) -> DataFrame:
     states = checkpoint(_state_intervals(read_table(spark, source, "ic_card")))
     passes = _holder_passes(read_table(spark, source, "device_access").where(F.col("description") == OPENED_BY_CARD))
     in_doubt = (F.col("moment") >= F.col("start")) & (F.col("moment") < F.col("end"))
-    doubtful = join_summary(passes, _doubtful_spans(states), _HOLDER).where(in_doubt)
-    # Straight after the join, the distinct would rely on its partitioning and keep a hot holder from being split.
-    suspects = checkpoint(doubtful.select("rowkey", *_HOLDER, "moment")).distinct()
+    distinct_passes = passes.select("rowkey", *_HOLDER, "moment").distinct()
+    doubtful = join_summary(distinct_passes, _doubtful_spans(states), _HOLDER).where(in_doubt)
+    suspects = checkpoint(doubtful.drop("start", "end"))
 
     held = aggregate_covering(
         suspects, _states_around(states, suspects), _HOLDER, sums=["cards", "in_order"], maxima=["saved"]

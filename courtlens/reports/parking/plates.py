@@ -18,7 +18,8 @@ def new_energy_share_by_city(spark: SparkSession, source: Source) -> DataFrame:
     """Per city and week: the different plates that left a court, and how many are new-energy cars."""
     parking = read_table(spark, source, "car_parking").where(has_real_plate())
     exits = keep_parsed(parking, week_start=F.trunc(exact_time("outtime").cast("date"), "week"))
-    located = with_court(exits, "courtid", read_table(spark, source, "base_court"), "city")
+    visitors = exits.select("courtid", "week_start", "carnum").distinct()
+    located = with_court(visitors, "courtid", read_table(spark, source, "base_court"), "city")
     plates = located.select(known_city("city").alias("city"), "week_start", "carnum").distinct()
     counts = plates.groupBy("city", "week_start").agg(
         F.count("*").alias("plates"),

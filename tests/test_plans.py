@@ -46,6 +46,15 @@ def test_the_partition_of_a_hot_key_is_split(spark, skewed_rows, join):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_a_pile_of_copies_is_scattered_without_help_from_adaptive_execution(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(90_000, numPartitions=16).select(key.alias("key"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        marked = mark_repeats(rows, ["key"])
+        assert bag(marked.groupBy("repeats").count()) == bag([(30_000, 30_000), (None, 60_000)])
+        assert max(size for _, size in marked.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
 def test_a_repeated_trade_number_is_multiplied_and_not_paired_out(spark):
     copies = spark.range(1_000_000).select(F.lit("t").alias("out_trade_no"))
     source = {
