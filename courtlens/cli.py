@@ -48,7 +48,8 @@ def _nightly(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     jobs = [job for job in ALL_JOBS if job.name in options.job] or LIVE_JOBS
-    run_backfill(*_session_and_source(options), _target(options.target), options.first, options.last, jobs)
+    spark, source = _session_and_source(options)
+    run_backfill(spark, source, _target(options.target), options.first, options.last, options.go_live, jobs=jobs)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -189,13 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="folder, or JDBC URL with COURTLENS_TARGET_USER and _PASSWORD")
+    target.add_argument("--go-live", type=date.fromisoformat, default=GO_LIVE, help="last date that loads in full")
 
     parser = argparse.ArgumentParser(prog="courtlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     nightly = commands.add_parser("nightly", parents=[sources, target], help="load the result tables for one night")
     nightly.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    nightly.add_argument("--go-live", type=date.fromisoformat, default=GO_LIVE, help="last date that loads in full")
     nightly.add_argument("--with-device-auth", action="store_true", help="also run the device-authorisation job")
     nightly.add_argument("--resume", action="store_true", help="skip the tables that already hold this night")
     nightly.set_defaults(action=_nightly)

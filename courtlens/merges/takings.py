@@ -8,7 +8,7 @@ from courtlens.functions.money import AMOUNT_TYPE, amount, total_cents
 from courtlens.functions.text import filled
 from courtlens.functions.times import exact_time
 from courtlens.operators.frames import stack, with_parsed
-from courtlens.records.parking import MESSAGE_ORDER, stay_messages
+from courtlens.records.parking import MESSAGE_ORDER, exit_messages
 from courtlens.sinks import KeyedTable
 from courtlens.sinks.parquet import distinct_days, replace_days, replace_folder
 from courtlens.sources import SCHEMAS, Source, read_table
@@ -47,7 +47,7 @@ class DailyTakings:
     def merge(self, messages: DataFrame) -> None:
         """Let each stay's latest exit message replace whatever was booked for the stay."""
         batch = self.corrections.next_batch()
-        exits = _as_bookings(stay_messages(messages).where(filled("rowkey", "outtime")), *MESSAGE_ORDER)
+        exits = _as_bookings(exit_messages(messages).where(filled("rowkey")), *MESSAGE_ORDER)
         changes = checkpoint(self.corrections.newer(exits, MESSAGE_ORDER, before=batch))
 
         current = _corrected(self._bookings(), self.corrections.read())

@@ -55,9 +55,18 @@ def run_night(
 
 
 def run_backfill(
-    spark: SparkSession, source: Source, target: Target, first: date, last: date, jobs: Sequence[Job] = LIVE_JOBS
+    spark: SparkSession,
+    source: Source,
+    target: Target,
+    first: date,
+    last: date,
+    go_live: date = GO_LIVE,
+    *,
+    jobs: Sequence[Job] = LIVE_JOBS,
 ) -> None:
-    """Load the nights from ``first`` to ``last`` as daily loads, reading each source once for all of them."""
+    """Load the nights from ``first`` to ``last`` as daily loads, in one pass for all of them."""
+    if first <= go_live:
+        raise ValueError(f"The full load covers the nights up to {go_live}; a backfill must begin after that.")
     for job in jobs:
         job.run(spark, source, target, Load.daily(first, last))
 

@@ -9,7 +9,7 @@ from courtlens.functions.text import filled
 from courtlens.functions.times import MINUTE, exact_time, period, to_moment
 from courtlens.functions.vocabulary import DAYS_UNIT, HOURS_UNIT, MINUTES_UNITS
 from courtlens.operators.frames import with_parsed
-from courtlens.records.parking import stay_messages
+from courtlens.records.parking import exit_messages
 from courtlens.sources import Source, read_table
 
 # The units of a well-formed length, in the order in which they must come, and the minutes in each.
@@ -64,7 +64,7 @@ def car_topic_table_reconciliation(
         return stays.where(filled("rowkey") & finished).select(*_COMPARED, F.lit(side).alias("side"))
 
     table = versions(read_table(spark, source, "car_parking"), "table")
-    topic = versions(stay_messages(read_table(spark, source, "car_stream")), "topic")
+    topic = versions(exit_messages(read_table(spark, source, "car_stream")), "topic")
     stays = (
         table.unionByName(topic)
         .groupBy(*_COMPARED)

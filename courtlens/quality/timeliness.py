@@ -8,7 +8,7 @@ from courtlens.functions.times import HOUR, exact_date, exact_time
 from courtlens.operators.frames import keep_parsed, stack
 from courtlens.operators.percentiles import weighted_percentiles
 from courtlens.records.acceptance import TIME_COLUMNS, accepted
-from courtlens.records.parking import stay_messages
+from courtlens.records.parking import exit_messages
 from courtlens.sources import Source, read_table
 from courtlens.storage import checkpoint
 
@@ -45,7 +45,7 @@ def car_topic_delays(spark: SparkSession, source: Source) -> DataFrame:
 
     It shows which gates upload late, and how long a window has to wait for a given share of the exits.
     """
-    messages = stay_messages(read_table(spark, source, "car_stream")).where(filled("rowkey", "courtid"))
+    messages = exit_messages(read_table(spark, source, "car_stream")).where(filled("rowkey", "courtid"))
     histogram = checkpoint(
         keep_parsed(messages, exit_time=exact_time("outtime"))
         .groupBy("courtid", "rowkey", "exit_time")

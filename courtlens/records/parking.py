@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtlens.functions import labels
 from courtlens.functions.json_text import whole_object
+from courtlens.functions.text import filled
 from courtlens.functions.times import to_moment
 from courtlens.functions.vocabulary import ORDINARY_PLATE_LENGTH
 from courtlens.operators.frames import keep_parsed, with_parsed
@@ -43,3 +44,13 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
 def stay_messages(messages: DataFrame) -> DataFrame:
     """The readable messages as rows of the parking table, with their arrival time and position in the topic."""
     return decoded_messages(messages).where(F.col("stay").isNotNull()).select(*MESSAGE_ORDER, "stay.*")
+
+
+def may_be_exit() -> Column:
+    """A test of a message's raw text that spares most entries the parsing. A field's name may hide in escapes."""
+    return F.col("msg_value").contains("outtime") | F.col("msg_value").contains("\\u00")
+
+
+def exit_messages(messages: DataFrame) -> DataFrame:
+    """Those :func:`stay_messages` that have an exit time."""
+    return stay_messages(messages.where(may_be_exit())).where(filled("outtime"))

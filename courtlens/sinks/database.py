@@ -35,7 +35,7 @@ class DatabaseTarget:
 
     def write(self, table: str, rows: DataFrame, load: Load) -> None:
         """Load ``rows`` into a table. Any failure, also of the clearing, is raised."""
-        stored_columns = {name.lower() for name in self.database.read_table(rows.sparkSession, table).columns}
+        stored_columns = self._columns(rows.sparkSession, table)
         dated = "run_date" in stored_columns
         if not dated:
             rows = rows.drop("run_date")
@@ -55,9 +55,14 @@ class DatabaseTarget:
         raise LoadMismatch(f"Table {table} grew by {grown} rows, but {loaded} were loaded.")
 
     def holds(self, spark: SparkSession, table: str, load: Load) -> bool:
-        """Always false: a database table does not record whether a load ran to its end."""
+        """False, because a table does not record whether a load ended. Raises where loading again is unsafe."""
+        if not _clearing_statement(table, load, dated="run_date" in self._columns(spark, table)):
+            raise ValueError(f"Table {table} has no run_date column, so resuming a daily load could double its rows.")
         return False
 
+    def _columns(self, spark: SparkSession, table: str) -> set[str]:
+        return {name.lower() for name in self.database.read_table(spark, table).columns}
+
     def _clear_and_insert(self, table: str, rows: DataFrame, clearing: str | None) -> int:
         """Returns the number of rows that the insert added."""
         spark = rows.sparkSession

@@ -13,7 +13,7 @@ from courtlens.functions.times import exact_time
 from courtlens.operators.frames import keep_parsed
 from courtlens.records.acceptance import accepted
 from courtlens.records.dimensions import with_court
-from courtlens.records.parking import decoded_messages, stay_messages
+from courtlens.records.parking import decoded_messages, exit_messages, may_be_exit
 from courtlens.sinks import AppendTable, TotalsTable
 from courtlens.sources import SCHEMAS, read_table, stream_table
 from courtlens.sources.schemas import BIGINT, table_schema
@@ -55,7 +55,7 @@ class StayLengthCounts(StreamJob):
         self.counts = TotalsTable(spark, f"{folder}/stay_length_counts", schema, self.KEYS)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        exits = stay_messages(messages).where(filled("rowkey") & accepted("car_parking"))
+        exits = exit_messages(messages).where(filled("rowkey") & accepted("car_parking"))
         return _count_records(exits.withColumn("stoptimelevel", stay_band("stoptime")), self.counts)
 
     def read(self) -> DataFrame:
@@ -87,7 +87,7 @@ class ExitWindows(StreamJob):
         self.late_messages = AppendTable(spark, f"{folder}/late_messages", SCHEMAS["car_stream"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        identified = decoded_messages(messages).where(filled("stay.rowkey", "stay.courtid"))
+        identified = decoded_messages(messages.where(may_be_exit())).where(filled("stay.rowkey", "stay.courtid"))
         exits = keep_parsed(identified, exit_time=exact_time("stay.outtime"))
         # A late message travels along whole, so that one pass over the topic serves both tables.
         late = F.when(F.col("msg_time") > F.col("exit_time") + F.lit(self.MAX_DELAY), F.struct(*messages.columns))

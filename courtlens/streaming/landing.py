@@ -11,7 +11,7 @@ from courtlens.functions.labels import written_day
 from courtlens.functions.text import is_empty
 from courtlens.operators.frames import stack
 from courtlens.records.acceptance import accepted
-from courtlens.records.parking import decoded_messages, stay_labels, stay_messages
+from courtlens.records.parking import decoded_messages, exit_messages, stay_labels
 from courtlens.sinks import AppendTable
 from courtlens.sources import SCHEMAS, stream_table
 from courtlens.sources.schemas import BIGINT, INTEGER, TEXT, table_schema
@@ -72,7 +72,7 @@ class LabelledExits(StreamJob):
         self.exits_folder = f"{folder}/labelled_exits"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        exits = stay_messages(messages).where(accepted("car_parking"))
+        exits = exit_messages(messages).where(accepted("car_parking"))
         labelled = exits.withColumns({**stay_labels(), "out_day": written_day("outtime")})
         return labelled.select(*self.SCHEMA.names).writeStream.format("parquet").option("path", self.exits_folder)
 

@@ -17,7 +17,7 @@ from courtlens.functions.money import AMOUNT_TYPE, amount, cents
 from courtlens.functions.text import filled
 from courtlens.functions.times import date_text, exact_time
 from courtlens.operators.frames import keep_parsed, stack
-from courtlens.records.parking import MESSAGE_ORDER, stay_messages
+from courtlens.records.parking import MESSAGE_ORDER, exit_messages
 from courtlens.records.payments import TRADE, pair_up
 from courtlens.sinks import KeyedTable, TotalsTable
 from courtlens.sources import stream_table
@@ -45,7 +45,7 @@ class ParkingTakings(StreamJob):
         )
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        identified = stay_messages(messages).where(filled("rowkey", "courtid"))
+        identified = exit_messages(messages).where(filled("rowkey", "courtid"))
         exits = keep_parsed(identified, out_day=exact_time("outtime").cast("date"))
         money = (amount("payedmoney").alias("paid"), amount("consumemoney").alias("due"))
         latest = F.max(F.struct(*MESSAGE_ORDER, "courtid", "out_day", *money))

@@ -93,6 +93,15 @@ def test_nights_can_be_repeated_where_the_table_records_them(spark, database):
     assert bag(database.read_table(spark, "counts")) == bag([("stale", 0, None), ("a", 1, NIGHT), ("a", 3, NEXT_NIGHT)])
 
 
+def test_a_daily_load_is_resumed_only_where_that_cannot_double_rows(spark, database):
+    target = DatabaseTarget(database)
+    assert not target.holds(spark, "counts", Load.full(NIGHT))
+    with pytest.raises(ValueError, match="no run_date column"):
+        target.holds(spark, "counts", Load.daily(NIGHT))
+    database.execute(spark, "ALTER TABLE counts ADD COLUMN run_date DATE")
+    assert not target.holds(spark, "counts", Load.daily(NIGHT))
+
+
 def test_a_failed_clearing_ends_the_load(spark, database):
     database.execute(spark, "ALTER TABLE counts ADD UNIQUE (label)")
     database.execute(spark, "CREATE TABLE pins (label VARCHAR(20) REFERENCES counts (label))")

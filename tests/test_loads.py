@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from courtlens.loads import GO_LIVE, Load, Mode
 from courtlens.plans import car_parking, ic_card, payment
 from courtlens.plans.job import RunStopped
-from courtlens.plans.nightly import ALL_JOBS, run_night
+from courtlens.plans.nightly import ALL_JOBS, nightly_run, run_backfill, run_night
 from courtlens.sinks import FolderTarget
-from tests.support import bag, data_files, source_frame
+from tests.support import bag, data_files, source_frame, write_tables
 
 MARCH_1, MARCH_2, MARCH_3 = (date(2020, 3, day) for day in (1, 2, 3))
 TABLE = "ic_card_status_result"
@@ -42,6 +42,16 @@ def test_a_backward_range_is_refused():
         Load.daily(MARCH_2, MARCH_1)
 
 
+def test_a_backfill_of_nights_that_the_full_load_covers_is_refused(spark, odd_tables, target):
+    with pytest.raises(ValueError, match="must begin after"):
+        run_backfill(spark, odd_tables, target, GO_LIVE, MARCH_2)
+
+
+def test_a_night_without_source_rows_reports_every_table_as_empty(spark, tmp_path):
+    report = nightly_run(spark, write_tables(tmp_path), run_dates=[MARCH_2], with_device_auth=True)
+    assert bag(report.select("rows_written", "rows_after", "count_total")) == bag([(0, 0, None)] * 19)
+
+
 def test_text_times_fall_into_the_nights_where_they_sort(spark):
     nights = {
         "2020-02-28 23:59:59": [],

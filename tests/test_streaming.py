@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from courtlens.records.parking import exit_messages
 from courtlens.registry import stream_jobs
 from courtlens.session import STREAMING_SETTINGS
 from courtlens.sources import SCHEMAS, read_table, stream_table
 from courtlens.sources.topic import as_messages
 from courtlens.streaming import console, counts, landing, money, stays
 from tests.odd_rows import odd_rows
-from tests.support import ask, assert_matches_sql, bag, frame, settings, write_tables
+from tests.support import ask, assert_matches_sql, bag, frame, settings, source_frame, write_tables
 
 FUNCTION_OF = {
     console.TopicConsole: console.car_stream_console,
@@ -98,6 +99,12 @@ def test_a_failed_batch_fails_the_job(spark, odd_tables, tmp_path):
         job.follow(stream_table(spark, odd_tables, "car_stream"), stop=Event())
 
 
+def test_an_exit_is_found_however_its_field_is_spelled(spark):
+    values = ['{"outtime": "a"}', r'{"\u006futtime": "b"}', '{"outtime": ""}', '{"intime": "outtime"}', "{}", None]
+    exits = exit_messages(source_frame(spark, "car_stream", [{"msg_value": value} for value in values]))
+    assert bag(exits.select("outtime")) == bag([("a",), ("b",)])
+
+
 def test_kafka_records_take_the_shape_of_the_message_table(spark):
     records = frame(spark, "key binary, value binary, partition int, offset long", [(None, "粤B".encode(), 2, 7)])
     messages = as_messages(records.withColumn("timestamp", F.to_timestamp(F.lit("2020-03-01 08:00:00"))))
