@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from courtlens.loads import GO_LIVE
 from courtlens.plans.nightly import ALL_JOBS, LIVE_JOBS, run_backfill, run_night
 from courtlens.registry import job_functions, stream_jobs
-from courtlens.session import STREAMING_SETTINGS, build_session
+from courtlens.session import build_session
 from courtlens.sinks import DatabaseTarget, FolderTarget, Target
 from courtlens.sources import SCHEMAS, Database, Partitioning, Source, read_topic, stream_table
 from courtlens.sources.database import Bound
@@ -66,7 +66,7 @@ def _stream(options: argparse.Namespace) -> None:
     job_class = stream_jobs()[options.name]
     if options.kafka and (not options.topic or job_class.INPUTS != ("car_stream",)):
         raise SystemExit("--kafka needs --topic, and a job that reads the parking topic.")
-    spark = build_session(f"courtlens {options.name}", settings=STREAMING_SETTINGS)
+    spark = build_session(f"courtlens {options.name}")
     if options.kafka:
         streams = [read_topic(spark, options.kafka, options.topic, starting_offsets=options.starting_offsets)]
     else:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from courtlens.records.parking import exit_messages
 from courtlens.registry import stream_jobs
-from courtlens.session import STREAMING_SETTINGS
 from courtlens.sources import SCHEMAS, read_table, stream_table
 from courtlens.sources.topic import as_messages
 from courtlens.streaming import console, counts, landing, money, stays
@@ -41,7 +40,7 @@ def forget_commit(job_folder, batch):
 @pytest.mark.parametrize("job_class", stream_jobs().values(), ids=stream_jobs())
 def test_shuffled_batches_with_restarts_and_a_replay(spark, odd_tables, tmp_path, job_class):
     rows, inbox, folder = odd_rows(), tmp_path / "inbox", tmp_path / "job"
-    with settings(spark, {**STREAMING_SETTINGS, "spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         for batch, part in enumerate((2, 0, 1)):
             write_tables(inbox, **{table: rows[table][part::3] for table in job_class.INPUTS})
             job = job_class(spark, str(folder))
