@@ -22,9 +22,11 @@ UNDETERMINED = "und"
 # Three code points of 21 bits make one integer.
 _LETTER_BITS = 21
 # These bound a task's memory. They also keep every partial sum exact in 32-bit floats.
-_TRIGRAMS_AT_ONCE = 512
-_TRAINING_TEXTS_AT_ONCE = 1024
+_TRIGRAMS_AT_ONCE = 128
+_TRAINING_TEXTS_AT_ONCE = 256
 _PROFILES_AT_ONCE = 32
+# The eight signs that each byte stands for.
+_SIGNS = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,10 @@ class Encoder:
     dimensions: int = 2048
     seed: int = 0
 
+    def __post_init__(self):
+        if self.dimensions < 24 or self.dimensions % 8:
+            raise ValueError("The dimensions must be a multiple of 8, and at least 24.")
+
     def profiles(self, bundles: Sequence[Sequence[str]]) -> np.ndarray:
         """One row for each bundle of texts: the sum of the texts' trigram vectors.
 
@@ -47,25 +53,25 @@ class Encoder:
         weights = np.zeros((len(bundles), len(trigrams)), np.float32)
         np.add.at(weights.ravel(), rows * len(trigrams) + columns, damped.astype(np.float32))
 
+        places = np.stack([(trigrams >> _LETTER_BITS * turns) % 2**_LETTER_BITS for turns in range(3)])
+        alphabet, letters = np.unique(places, return_inverse=True)
+        vectors = self.letter_vectors(alphabet.tolist())
+        rotated = [np.roll(vectors, turns, axis=1) for turns in range(3)]
+
         profiles = np.zeros((len(bundles), self.dimensions))
+        signs = np.empty((_TRIGRAMS_AT_ONCE, self.dimensions // 8, 8), np.float32)
         for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
             portion = slice(start, start + _TRIGRAMS_AT_ONCE)
-            profiles += weights[:, portion] @ self._bind(trigrams[portion]).astype(np.float32)
+            last, middle, first = (rotated[turns][letters[turns, portion]] for turns in range(3))
+            bound = _SIGNS.take(first ^ middle ^ last, axis=0, out=signs[: len(last)], mode="clip")
+            profiles += weights[:, portion] @ bound.reshape(-1, self.dimensions)
         return profiles
 
     def letter_vectors(self, code_points: Iterable[int]) -> np.ndarray:
-        """One row of 1 and -1 for each letter."""
-        size = -(-self.dimensions // 8)
+        """One row of signs for each letter, eight to a byte. Multiplying signs is then an exclusive or."""
+        size = self.dimensions // 8
         noise = b"".join(hashlib.shake_128(f"{self.seed}:{point}".encode()).digest(size) for point in code_points)
-        bits = np.unpackbits(np.frombuffer(noise, np.uint8).reshape(-1, size), axis=1, count=self.dimensions)
-        return 1 - 2 * bits.view(np.int8)
-
-    def _bind(self, trigrams: np.ndarray) -> np.ndarray:
-        places = np.stack([(trigrams >> _LETTER_BITS * turns) % 2**_LETTER_BITS for turns in range(3)])
-        alphabet, letters = np.unique(places, return_inverse=True)
-        vectors = self.letter_vectors(alphabet.tolist())
-        last, middle, first = (np.roll(vectors, turns, axis=1)[letters[turns]] for turns in range(3))
-        return first * middle * last
+        return np.frombuffer(noise, np.uint8).reshape(-1, size)
 
 
 @dataclass(frozen=True, eq=False)
