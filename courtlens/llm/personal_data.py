@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlens.llm.corpus import pack, unpack
 from courtlens.llm.expressions import bind, matches, scan
 from courtlens.llm.recognizers import RECOGNIZERS, Recognizer
 from courtlens.operators.frames import with_parsed
@@ -34,8 +33,8 @@ def find_personal_data(
     text = F.col("text")
     proposed = F.concat(*(_spans_of_kind(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
     believed = F.sort_array(F.filter(proposed, lambda span: span.score >= min_score))
-    found = with_parsed(pack(documents, text=text), spans=F.transform(believed, lambda span: span.dropFields("rank")))
-    return unpack(found, spans=F.col("spans"), redacted=redact(text, F.col("spans")))
+    found = with_parsed(documents.drop("spans"), spans=F.transform(believed, lambda span: span.dropFields("rank")))
+    return found.withColumn("redacted", redact(text, F.col("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -10,9 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlens.llm.corpus import pack, unpack
 from courtlens.llm.expressions import WORD, bind, matches, ngrams, words
-from courtlens.operators.frames import with_parsed
 
 SYMBOL = r"[#*$%&|<>]"
 # Runs of punctuation are tokens of their own, so that decoration is learned apart from the words it sticks to.
@@ -80,13 +78,13 @@ def judge_quality(documents: DataFrame, model: LikelihoodRatio, rules: QualityRu
     row is judged alone and whole, repeated ones alike, and no rows give no rows. Other columns pass
     through, except that the results replace columns of the same name.
     """
-    results = {name: F.col(name) for name in (*STATISTICS, "base_failed", "kept", "log_ratio")}
-    return unpack(_judge(documents, model, rules), **results)
+    others = documents.drop(*STATISTICS, "base_failed", "kept", "log_ratio")
+    return others.select("*", F.inline(F.array(_verdict(F.col("text"), model, rules))))
 
 
 def keep_good(documents: DataFrame, model: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns unchanged."""
-    return unpack(_judge(documents, model, rules).where("kept"))
+    return documents.where(_verdict(F.col("text"), model, rules).kept)
 
 
 def text_statistics(text: Column) -> Column:
@@ -120,13 +118,19 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
     return bind(matches(text, TOKEN), lambda tokens: F.concat(ngrams(tokens, 1, bucket), ngrams(tokens, 2, bucket)))
 
 
-def _judge(documents: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> DataFrame:
-    text = F.col("text")
-    measured = with_parsed(pack(documents, text=text), counts=text_statistics(text), log_ratio=model.score(text))
-    n_words, n_repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    failed = (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
-    kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
-    return measured.select("document", "counts.*", failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
+def _verdict(text: Column, model: LikelihoodRatio, rules: QualityRules) -> Column:
+    def decide(measured: Column) -> Column:
+        counts, log_ratio = measured.counts, measured.log_ratio
+        too_repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
+        failed = (counts.n_words < rules.min_words) | too_repetitive
+        return F.struct(
+            *(counts[name].alias(name) for name in STATISTICS),
+            failed.alias("base_failed"),
+            (~failed & (log_ratio >= rules.min_log_ratio)).alias("kept"),
+            log_ratio.alias("log_ratio"),
+        )
+
+    return bind(F.struct(text_statistics(text).alias("counts"), model.score(text).alias("log_ratio")), decide)
 
 
 def _words_in_repeats(found: Column, width: int) -> Column:
