@@ -18,6 +18,10 @@ from courtlens.storage import checkpoint
 _SEED = 20200225
 _DEVICE_KIND_BUCKETS = 16
 _HABITS = ("hours", "doors", "courts")
+# The peer group of all people, beside those of the type codes.
+_EVERYONE = 0
+# Someone with so many passes gets half the score that the same habits would earn in the long run.
+_HALF_EVIDENCE_PASSES = 10
 
 
 def access_usertype_model(spark: SparkSession, source: Source, held_out_endings: str = "0123") -> DataFrame:
@@ -29,7 +33,7 @@ def access_usertype_model(spark: SparkSession, source: Source, held_out_endings:
     access = read_table(spark, source, "device_access")
     records = access.select("userid", "usertype", "rowkey").distinct()
     types = declared_types(records).withColumnRenamed("declared_type", "actual_type")
-    people = checkpoint(_behaviour(access).join(types, "userid", "left"))
+    people = checkpoint(behaviour_features(access).join(types, "userid", "left"))
 
     to_predict = F.substring("userid", -1, 1).isin(*held_out_endings) | F.col("actual_type").isNull()
     training, wanted = people.where(~to_predict), people.where(to_predict)
@@ -58,38 +62,43 @@ def access_routine_clusters(spark: SparkSession, source: Source, segments: int =
     return model.transform(people).select("userid", "passes", "segment")
 
 
-def access_unusual_people(spark: SparkSession, source: Source, min_passes: int = 10) -> DataFrame:
-    """Score how unlike their declared type people behave, for review of lent or stolen credentials.
+def access_unusual_people(spark: SparkSession, source: Source) -> DataFrame:
+    """Score how unlike their peers people behave, for review of lent or stolen credentials.
 
-    Three habits are compared: the hours of a person's passes, the kinds of doors, and how the passes
-    spread over their first, second and further courts. A habit's score is the mean surprise of the person's
-    passes, given everyone else of the type, in standard deviations above the type's usual surprise.
+    Peers are those of the same declared type, and for someone without a type all people. Three habits are
+    compared: the hours of a person's passes, the kinds of doors, and how the passes spread over their first,
+    second and further courts. A habit's score is the mean surprise of the person's passes, given the peers,
+    in standard deviations above their usual surprise. It shrinks towards 0 when the passes are few.
     ``unusual_score`` is the length of the vector of the positive scores; ``main_reason`` names the highest.
-    People without a declared type or with fewer than ``min_passes`` passes cannot be judged. Nor can an id
-    of only spaces, which mixes the passes of everyone whose id was lost and names no credential to review.
+
+    Everyone with a pass at a known court, door and time is scored. An id of only spaces is nobody: it mixes
+    the passes of all whose id was lost, and names no credential to review.
     """
     access = read_table(spark, source, "device_access").where(filled(F.trim("userid")))
-    habits = checkpoint(_habits(access).join(declared_types(access), "userid"))
+    typed = checkpoint(_habits(access).join(declared_types(access), "userid", "left"))
+    habits = typed.withColumn("peers", F.explode(F.array_compact(F.array("declared_type", F.lit(_EVERYONE)))))
 
-    peer_group = ["declared_type", "habit"]
+    peer_group = ["peers", "habit"]
     norms = (
         habits.groupBy(*peer_group, "value")
-        .agg(F.sum("share").alias("type_share"))
-        .withColumn("type_people", F.sum("type_share").over(Window.partitionBy(*peer_group)))
+        .agg(F.sum("share").alias("peer_share"))
+        .withColumn("peer_people", F.sum("peer_share").over(Window.partitionBy(*peer_group)))
     )
     # Every person weighs the same and is left out of their own norm, so a busy account cannot define it.
-    others = F.greatest(F.col("type_share") - F.col("share"), F.lit(0.0))
-    surprise = -F.log((others + 0.01) / F.col("type_people"))
+    others = F.greatest(F.col("peer_share") - F.col("share"), F.lit(0.0))
     surprises = checkpoint(
-        join_summary(habits.where(F.col("passes") >= min_passes), norms, [*peer_group, "value"])
-        .groupBy("userid", "passes", *peer_group)
-        .agg(F.sum(F.col("share") * surprise).alias("surprise"))
+        join_summary(habits, norms, [*peer_group, "value"])
+        .groupBy("userid", "declared_type", "passes", *peer_group)
+        .agg(F.sum(F.col("share") * -F.log((others + 0.01) / F.col("peer_people"))).alias("surprise"))
     )
 
-    usual = surprises.groupBy(*peer_group).agg(F.avg("surprise").alias("mean"), F.stddev_pop("surprise").alias("sd"))
-    score = (F.col("surprise") - F.col("mean")) / F.greatest("sd", F.lit(0.1))
+    surprise, evidence = F.col("surprise"), F.col("passes") / (F.col("passes") + _HALF_EVIDENCE_PASSES)
+    mean, mean_square = (F.sum(evidence * surprise**power) / F.sum(evidence) for power in (1, 2))
+    usual = surprises.groupBy(*peer_group).agg(mean.alias("mean"), (mean_square - mean**2).alias("variance"))
+    score = evidence * (surprise - F.col("mean")) / F.sqrt(F.greatest("variance", F.lit(0.01)))
+    among_own_peers = surprises.where(F.col("peers") == F.coalesce("declared_type", F.lit(_EVERYONE)))
     return (
-        join_summary(surprises, usual, peer_group)
+        join_summary(among_own_peers, usual, peer_group)
         .withColumn("score", score)
         .groupBy("userid", "declared_type", "passes")
         .agg(
@@ -105,12 +114,11 @@ def _share(condition: Column) -> Column:
 
 
 def _variety(*columns: Column | str) -> Column:
-    """Aggregate: about the number of distinct values, levelling off at 64. It needs eight bytes per group."""
-    bit = F.pmod(F.xxhash64(*columns), F.lit(64)).cast("int")
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)))
+    """Aggregate: the number of distinct values to within a few percent, in constant memory."""
+    return F.approx_count_distinct(F.xxhash64(*columns))
 
 
-def _behaviour(access: DataFrame) -> DataFrame:
+def behaviour_features(access: DataFrame) -> DataFrame:
     """Each person's ``features``: how much, when, where and how they pass. The type code is not read."""
     rows = with_parsed(access.where(filled("userid")), moment=to_moment("updatetime")).withColumns(
         {

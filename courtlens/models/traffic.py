@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtlens.functions.times import is_weekend
@@ -16,25 +16,28 @@ _PRIOR_PASSES = 200
 # A day counts half as much for a court's level as one that is this many days more recent.
 _HALF_LIFE_DAYS = 28
 
+# Days that together weigh no more than this are too long ago to stand for a court on their own.
+_FADED_WEIGHT = 0.01
 
-def court_traffic_forecast(
-    spark: SparkSession, source: Source, first_day: date = date(2020, 3, 9), history_weeks: int = 7
-) -> DataFrame:
+# A court that has been silent for longer than this is out of service, which says nothing about its traffic.
+_LONGEST_LULL_DAYS = 28
+
+
+def court_traffic_forecast(spark: SparkSession, source: Source, first_day: date = date(2020, 3, 9)) -> DataFrame:
     """Forecast each court's passes for the week from ``first_day``, beside the actual and last week's passes.
 
-    Every court with an earlier pass gets a forecast, learnt from the ``history_weeks`` before that day only.
+    Every court with an earlier pass gets a forecast, learnt from all its passes before that day.
     """
     eve, last_day = first_day - timedelta(days=1), first_day + timedelta(days=6)
     traffic = checkpoint(daily_traffic(read_table(spark, source, "device_access"), date.min, last_day))
-    known_courts = traffic.where(F.col("day") <= eve).select("courtuuid").distinct()
-    series = checkpoint(with_quiet_days(traffic, known_courts, first_day - timedelta(weeks=history_weeks), last_day))
+    history = traffic.where(F.col("day") <= eve)
+    series = with_quiet_days(traffic, history.select("courtuuid").distinct(), first_day - timedelta(weeks=1), last_day)
 
     week_before = F.lag("passes", 7).over(Window.partitionBy("courtuuid").orderBy("day"))
     week = series.withColumn("last_week_passes", week_before).where(F.col("day") >= first_day)
-    levels = usual_passes(series.where(F.col("day") <= eve), eve)
     return (
         week.withColumn("weekend", is_weekend("day"))
-        .join(levels, ["courtuuid", "weekend"])
+        .join(usual_passes(days_in_service(history, eve), eve), ["courtuuid", "weekend"])
         .select(
             "courtuuid",
             F.col("day").alias("forecast_day"),
@@ -45,35 +48,52 @@ def court_traffic_forecast(
     )
 
 
+def days_in_service(traffic: DataFrame, as_of: date) -> DataFrame:
+    """Every day with passes, and with 0 the lull that follows it.
+
+    Neither the time before a court opened nor the years after a row from a reset clock count as quiet days.
+    """
+    day = F.col("day")
+    next_active = F.lead(day).over(Window.partitionBy("courtuuid").orderBy(day))
+    until = F.least(F.date_sub(next_active, 1), F.date_add(day, _LONGEST_LULL_DAYS), F.lit(as_of))
+    spread = traffic.withColumn("until", until).withColumn("each", F.explode(F.sequence(day, "until")))
+    passes = F.when(F.col("each") == day, F.col("passes")).otherwise(0)
+    return spread.select("courtuuid", F.col("each").alias("day"), passes.alias("passes"))
+
+
 def usual_passes(history: DataFrame, as_of: date) -> DataFrame:
-    """Each court's ``usual`` passes on a working day and on a ``weekend`` day, from a gap-free daily series.
+    """Each court's ``usual`` passes on a working day and on a ``weekend`` day, from its :func:`days_in_service`.
 
-    Surges and outages are first clipped to a band around the median. The weighted mean of the like days
-    is then drawn towards the court's overall level times the company's pattern, the more so the smaller
-    the court is.
+    Surges and outages are first clipped to a band around the median of the like days that had passes. The
+    weighted mean of the like days is then drawn towards the court's overall level times the company's
+    pattern: the more so the smaller the court is, and wholly if it has not seen such a day lately.
     """
-    like_days = Window.partitionBy("courtuuid", "weekend")
-    median, passes = F.col("median"), F.col("passes")
+    weekend, median, passes = F.col("weekend"), F.col("median"), F.col("passes")
     margin = 4 * F.sqrt(median + 4) + 0.1 * median
     weight = F.pow(0.5, F.datediff(F.lit(as_of), "day") / _HALF_LIFE_DAYS)
     clipped = F.least(F.greatest(passes, median - margin), median + margin)
-    court = Window.partitionBy("courtuuid")
+
+    def mean(days: Column) -> Column:
+        evidence = F.sum(F.when(days, weight))
+        return F.when(evidence > _FADED_WEIGHT, F.sum(F.when(days, weight * clipped)) / evidence)
+
+    volume = F.sum(weight * clipped)
     means = checkpoint(
         history.withColumn("weekend", is_weekend("day"))
-        .withColumn("median", F.median(passes).over(like_days))
-        .groupBy("courtuuid", "weekend")
-        .agg(F.sum(weight * clipped).alias("volume"), F.sum(weight).alias("days"))
-        .select(
-            "courtuuid",
-            "weekend",
-            (F.col("volume") / F.col("days")).alias("own"),
-            (F.sum("volume").over(court) / F.sum("days").over(court)).alias("level"),
-            (F.sum("volume").over(court) / (F.sum("volume").over(court) + _PRIOR_PASSES)).alias("trust"),
+        .withColumn("median", F.median(F.when(passes > 0, passes)).over(Window.partitionBy("courtuuid", weekend)))
+        .groupBy("courtuuid")
+        .agg(
+            F.zeroifnull(mean(F.lit(True))).alias("level"),
+            (volume / (volume + _PRIOR_PASSES)).alias("trust"),
+            F.create_map(F.lit(True), mean(weekend), F.lit(False), mean(~weekend)).alias("by_kind"),
         )
+        .select("courtuuid", "level", "trust", F.explode("by_kind").alias("weekend", "own"))
     )
 
-    pattern = means.groupBy("weekend").agg(F.try_divide(F.sum("own"), F.sum("level")).alias("factor"))
-    typical = F.col("level") * F.coalesce("factor", F.lit(1.0))
-    usual = F.col("trust") * F.col("own") + (1 - F.col("trust")) * typical
+    own, level, trust = F.col("own"), F.col("level"), F.col("trust")
+    factor = F.try_divide(F.sum(own), F.sum(F.when(own.isNotNull(), level)))
+    pattern = means.groupBy("weekend").agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+    typical = level * F.col("factor")
+    usual = F.coalesce(trust * own + (1 - trust) * typical, typical)
     # The pattern has two rows.
     return means.join(F.broadcast(pattern), "weekend").select("courtuuid", "weekend", usual.alias("usual"))

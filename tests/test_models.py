@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlens.models.parking import parking_duration_model, parking_underpayment_model
-from courtlens.models.people import access_routine_clusters, access_unusual_people, access_usertype_model
+from courtlens.models.people import (
+    access_routine_clusters,
+    access_unusual_people,
+    access_usertype_model,
+    behaviour_features,
+)
 from courtlens.models.traffic import court_traffic_forecast
 from courtlens.sources import read_table
 from tests.support import ask, bag, source_frame
@@ -89,6 +94,16 @@ def test_person_types_ignore_the_codes_of_held_out_people(spark, sample_tables):
     assert np.mean([row.predicted_type == 5 for row in rows]) < 0.15
 
 
+def test_features_tell_a_hundred_active_days_from_three_hundred(spark):
+    passes = [
+        {"userid": str(days), "updatetime": str(datetime(2019, 1, 1) + timedelta(days=number % days))}
+        for days in (100, 300)
+        for number in range(300)
+    ]
+    people = behaviour_features(source_frame(spark, "device_access", passes)).collect()
+    assert {row.userid: row.features[1] for row in people} == pytest.approx({"100": 100, "300": 300}, rel=0.15)
+
+
 def test_routine_segments(spark, tables, is_realistic):
     bands = ", ".join(
         f"avg((hour(passed_at) BETWEEN {first} AND {last})::INTEGER)"
@@ -130,6 +145,32 @@ def test_traffic_forecast(spark, tables, larger_tables):
         assert np.abs(actual - forecast).sum() < 0.9 * np.abs(actual - last_week).sum()
 
 
+def test_the_forecast_beats_last_week_on_three_weeks_of_the_samples(spark, larger_tables):
+    recent = read_table(spark, larger_tables, "device_access").where(F.col("updatetime") >= "2020-02-17")
+    rows = court_traffic_forecast(spark, {"device_access": recent}).collect()
+    actual, last_week, forecast = np.array([row[2:] for row in rows]).T
+    assert np.abs(actual - forecast).sum() < np.abs(actual - last_week).sum()
+
+
+def test_the_forecast_suits_any_length_of_history_and_shrugs_off_a_reset_clock(spark):
+    dice, first_day, passes = np.random.default_rng(1), datetime(2020, 3, 9), []
+    histories = (2, 21, 49, 140)
+    for history in histories:
+        for court in range(8):
+            days = [first_day + timedelta(days=offset) for offset in range(-history, 7)]
+            times = [datetime(2000, 1, 1)] * (court % 2) + [day for day in days for _ in range(dice.poisson(30))]
+            passes += [(f"{history} {court}", str(time)) for time in times]
+    passes += [("0 opened yesterday", "2020-03-08 10:00:00"), ("0 long gone", "0001-01-01 10:00:00")]
+    rows = ({"rowkey": str(key), "courtuuid": court, "updatetime": time} for key, (court, time) in enumerate(passes))
+    result = court_traffic_forecast(spark, {"device_access": source_frame(spark, "device_access", rows)}).collect()
+
+    assert len(result) == 7 * 34 and np.isfinite([row.forecast_passes for row in result]).all()
+    for history in histories:
+        actual, last_week, forecast = np.array([row[2:] for row in result if row[0].startswith(f"{history} ")]).T
+        assert np.abs(actual - forecast).sum() < np.abs(actual - last_week).sum()
+        assert forecast.mean() == pytest.approx(30, rel=0.1)
+
+
 def test_the_forecast_ignores_the_week_it_forecasts(spark, sample_tables):
     past = read_table(spark, sample_tables, "device_access").where(F.col("updatetime") < "2020-03-09")
     knowing, blind = (court_traffic_forecast(spark, source) for source in (sample_tables, {"device_access": past}))
@@ -162,7 +203,9 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark, sample_t
     assert dict(top) == {"night owl": "hours", "roamer": "courts", "back door": "doors"}
 
 
-def test_everyone_gets_one_finite_score_on_odd_rows(spark, odd_tables):
-    rows = access_unusual_people(spark, odd_tables).collect()
-    assert len({row.userid for row in rows}) == len(rows) > 30
+def test_everyone_gets_one_finite_score(spark, tables):
+    rows = access_unusual_people(spark, tables).collect()
+    usable = "trim(userid) <> '' AND courtuuid <> '' AND devicename <> '' AND passed_at IS NOT NULL"
+    assert bag(row[:1] for row in rows) == bag(ask(tables, f"SELECT DISTINCT userid FROM passes WHERE {usable}"))
+    assert len(rows) > 30
     assert np.isfinite([row[3:7] for row in rows]).all()
