@@ -6,72 +6,58 @@ visits are added up step by step. When no node gains more than ``tolerance`` in
 within that *relative* distance of its limit.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlens.operators.frames import join_summary
-from courtlens.storage import checkpoint, snapshot
+from courtlens.operators.frames import join_summary, stack
+from courtlens.storage import snapshot
 
+# The steps of one plan share a single shuffle or broadcast of the edges.
+_STEPS_PER_PLAN = 12
 
-def page_rank(
-    arrivals: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_task_edges: int = 250_000
-) -> DataFrame:
+
+def page_rank(arrivals: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Each ``graph`` and ``node`` with its ``rank``; a graph's ranks add up to 1.
 
     ``arrivals`` has one row per ``graph``, ``source`` and ``node``, with a ``weight``. A null source
     only declares the node; every source must also occur as a node.
 
-    A graph that is counted to have at most ``max_task_edges`` rows is solved inside one task, which
-    saves some fifty shuffles. Larger graphs are solved by joins across the cluster.
+    A step shuffles only the nodes' partial sums. Graphs that have converged take no further steps.
     """
-    sizes = arrivals.groupBy("graph").count()
-    large = checkpoint(sizes.where(F.col("count") > max_task_edges).select("graph"))
-    if large.isEmpty():
-        return _rank_in_tasks(arrivals, damping, tolerance)
-    small_ranks = _rank_in_tasks(checkpoint(arrivals.join(large, "graph", "left_anti")), damping, tolerance)
-    return small_ranks.unionByName(_rank_by_joins(arrivals.join(large, "graph", "left_semi"), damping, tolerance))
-
-
-def _rank_in_tasks(arrivals: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def rank_graph(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(rows["node"].unique())
-        edges = rows[rows["source"].notna()]
-        source, target = nodes.get_indexer(edges["source"]), nodes.get_indexer(edges["node"])
-        weight = edges["weight"].to_numpy(dtype=float)
-        share = damping * weight / np.bincount(source, weight, len(nodes))[source]
-        gain, visits = np.ones(len(nodes)), np.ones(len(nodes))
-        while gain.max() > tolerance:
-            gain = np.bincount(target, share * gain[source], len(nodes))
-            visits += gain
-        return pd.DataFrame({"graph": rows["graph"].iloc[0], "node": nodes, "rank": visits / visits.sum()})
-
-    schema = arrivals.select("graph", "node", F.lit(0.0).alias("rank")).schema
-    return arrivals.groupBy("graph").applyInPandas(rank_graph, schema)
+    nodes = arrivals.select("graph", "node").distinct()
+    moves = snapshot(_moves(arrivals, nodes, damping))
+    walks, settled = nodes.withColumns({"gain": F.lit(1.0), "visits": F.lit(1.0)}), []
+    while True:
+        for _ in range(_STEPS_PER_PLAN):
+            walks = _step(walks, moves)
+        walks = snapshot(walks)
+        moving = walks.where(F.col("gain") > tolerance).select("graph").distinct()
+        if moving.isEmpty():
+            break
+        settled.append(walks.join(moving, "graph", "left_anti"))
+        walks = walks.join(moving, "graph", "left_semi")
+
+    visited = stack([*settled, walks])
+    totals = visited.groupBy("graph").agg(F.sum("visits").alias("total"))
+    rank = F.col("visits") / F.col("total")
+    return join_summary(visited, totals, "graph").select("graph", "node", rank.alias("rank"))
 
 
-def _rank_by_joins(arrivals: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _moves(arrivals: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a ``node``'s gain that goes on to a ``target``, and a loop on which it ``keeps`` its visits."""
     edges = arrivals.where(F.col("source").isNotNull())
     leaving = edges.groupBy("graph", "source").agg(F.sum("weight").alias("leaving"))
-    shares = snapshot(
-        join_summary(edges, leaving, ["graph", "source"]).select(
-            "graph", "source", "node", (damping * F.col("weight") / F.col("leaving")).alias("share")
-        )
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    onward = join_summary(edges, leaving, ["graph", "source"]).select(
+        "graph", F.col("source").alias("node"), F.col("node").alias("target"), share, F.lit(0.0).alias("keeps")
     )
+    return onward.unionByName(nodes.withColumns({"target": F.col("node"), "share": F.lit(0.0), "keeps": F.lit(1.0)}))
 
-    walks = snapshot(arrivals.select("graph", "node", F.lit(1.0).alias("gain"), F.lit(1.0).alias("visits")).distinct())
-    while not walks.where(F.col("gain") > tolerance).isEmpty():
-        moved = F.col("share") * F.col("gain")
-        stepped = shares.join(walks.withColumnRenamed("node", "source"), ["graph", "source"])
-        gained = stepped.select("graph", "node", moved.alias("gain"), moved.alias("visits"))
-        walks = snapshot(
-            gained.unionByName(walks.withColumn("gain", F.lit(0.0)))
-            .groupBy("graph", "node")
-            .agg(F.sum("gain").alias("gain"), F.sum("visits").alias("visits"))
-        )
 
-    totals = walks.groupBy("graph").agg(F.sum("visits").alias("total"))
-    rank = F.col("visits") / F.col("total")
-    return join_summary(walks, totals, "graph").select("graph", "node", rank.alias("rank"))
+def _step(walks: DataFrame, moves: DataFrame) -> DataFrame:
+    gain = F.sum(F.col("share") * F.col("gain"))
+    return (
+        walks.join(moves, ["graph", "node"])
+        .groupBy("graph", F.col("target").alias("node"))
+        .agg(gain.alias("gain"), (gain + F.sum(F.col("keeps") * F.col("visits"))).alias("visits"))
+    )

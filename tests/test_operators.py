@@ -241,8 +241,8 @@ def solved_ranks(arrivals) -> dict:
     return ranks
 
 
-@pytest.mark.parametrize(("max_task_edges", "tolerance"), [(1000, 1e-6), (3, 1e-2)], ids=["in tasks", "by joins"])
-def test_page_rank_is_within_its_tolerance(spark, max_task_edges, tolerance):
+@pytest.mark.parametrize("tolerance", [1e-6, 1e-2])
+def test_page_rank_is_within_its_tolerance(spark, tolerance):
     arrivals = [
         *[("busy", None, node, 1) for node in "abe"],
         *[("busy", "a", "b", 3), ("busy", "a", "c", 1), ("busy", "b", "a", 1), ("busy", "b", "d", 4)],
@@ -250,7 +250,7 @@ def test_page_rank_is_within_its_tolerance(spark, max_task_edges, tolerance):
         ("still", None, "a", 5),
     ]
     rows = frame(spark, "graph string, source string, node string, weight long", arrivals)
-    ranks = page_rank(rows, tolerance=tolerance, max_task_edges=max_task_edges).collect()
+    ranks = page_rank(rows, tolerance=tolerance).collect()
     assert {(graph, node): rank for graph, node, rank in ranks} == pytest.approx(solved_ranks(arrivals), rel=tolerance)
 
 
