@@ -32,11 +32,13 @@ def string_list(column: ColumnOrName) -> Column:
 
 def whole_object(column: ColumnOrName, fields: StructType) -> Column:
     """The given fields of a text that is one complete JSON object; absent fields are null."""
-    # Parsed as the first of two list elements, the text has to end where the object ends.
-    as_list = F.concat(F.lit("["), column, F.lit(",null]"))
-    parsed = F.from_json(as_list, ArrayType(fields), _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull())
-    return F.get(F.get(intact, 0), 0)
+    # Parsed as the first of two list elements, the text has to end where the object ends. The second
+    # holds the text's own hash, which the text cannot supply to close the list early.
+    seal = F.md5(column)
+    as_list = F.concat(F.lit("["), column, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(as_list, ArrayType(StructType([*fields]).add("_seal", StringType())), _STANDARD_JSON)
+    intact = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["_seal"] == seal)
+    return F.get(F.transform(intact, lambda pair: pair[0].dropFields("_seal")), 0)
 
 
 def _array_of(element: str) -> str:

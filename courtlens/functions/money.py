@@ -21,6 +21,13 @@ def lenient_amount(column: ColumnOrName) -> Column:
     return _number_matching(column, rf"\A\s*{_DECIMAL}(?:[eE][+-]?\d{{1,2}})?\s*\z")
 
 
+def multiplied(column: ColumnOrName, count: ColumnOrName) -> Column:
+    """An amount times a count, with all its decimals. Spark would round the plain product to six."""
+    money, times = as_column(column), as_column(count)
+    whole = F.try_multiply(F.floor(money), times).try_cast(DecimalType(25, 0))
+    return whole + F.pmod(money, F.lit(1)).cast(DecimalType(AMOUNT_TYPE.scale, AMOUNT_TYPE.scale)) * times
+
+
 def cents(column: ColumnOrName, digits: int = 18) -> Column:
     """An amount rounded half up to cents; null if it needs more than ``digits`` digits."""
     return as_column(column).try_cast(DecimalType(digits, 2))

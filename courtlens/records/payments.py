@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.functions.money import amount
+from courtlens.functions.money import amount, multiplied
 from courtlens.sources import Source, read_table
 
 TRADE = "out_trade_no"
@@ -32,11 +32,8 @@ def pair_up(records: DataFrame, orders: DataFrame) -> DataFrame:
     Every record counts once for every order of its trade number. Those pairs are multiplied out and
     never formed, so a number that repeats millions of times on both sides costs no more than its rows.
     """
-    multiplied = {
-        "payments": F.col("record_rows") * F.col("order_rows"),
-        "money": F.col("money") * F.col("order_rows"),
-    }
-    return records.join(orders, TRADE).withColumns(multiplied).drop(TRADE, "record_rows", "order_rows")
+    figures = {"payments": F.col("record_rows") * F.col("order_rows"), "money": multiplied("money", "order_rows")}
+    return records.join(orders, TRADE).withColumns(figures).drop(TRADE, "record_rows", "order_rows")
 
 
 def pay_day() -> Column:

@@ -169,9 +169,16 @@ def test_cents_go_half_up_and_overflow_to_null(spark):
     assert evaluate(spark, lambda column: money.cents(money.amount(column), digits=10), expected) == expected
 
 
+def test_a_multiplied_amount_keeps_all_its_decimals(spark):
+    texts = ["1.0049996", "-0.000000000001", "123456789012.123456789012", "-7"]
+    expected = {None: None, **{text: Decimal(text) * -3 for text in texts}}
+    assert evaluate(spark, lambda column: money.multiplied(money.amount(column), F.expr("-3L")), expected) == expected
+
+
 def test_only_a_whole_object_is_read(spark):
     readable = {'{"a":"x"}': ("x",), ' {"b":{"a":1},"a":"\\u95e8"}\n': ("门",), '{"a":7}': ("7",), "{}": (None,)}
     unreadable = ['{"a":"x"', '{"a":"x"} x', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]', '[{"a":"x"}]', "{'a':'x'}"]
+    unreadable += ['{"a":"x"},null] junk', '{"a":"x"},{"_seal":""}] junk', '{"a":"x"},{"_seal":']
     expected = readable | dict.fromkeys([*unreadable, '{"a":NaN}', "null", "1", "", " ", None])
     assert evaluate(spark, lambda column: json_text.whole_object(column, table_schema("a")), expected) == expected
 
