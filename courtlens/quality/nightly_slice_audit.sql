@@ -1,6 +1,6 @@
 SELECT source_table, regexp_replace(written, '[0-9]', '9', 'g') AS time_shape,
     CASE
-        WHEN written IS NULL OR written = '' THEN 'never'
+        WHEN written IS NULL OR written < '0001-01-01' OR written > '9999-12-31' THEN 'never'
         WHEN try_cast(written[:10] AS DATE)::VARCHAR = written THEN 'twice'
         WHEN try_cast(written[:10] AS DATE)::VARCHAR = written[:10] THEN 'once'
         ELSE 'astray'

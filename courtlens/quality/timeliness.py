@@ -1,9 +1,11 @@
 """Whether records reach the night or the window in which they belong."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.functions.text import filled, is_empty
+from courtlens.functions.text import filled
 from courtlens.functions.times import HOUR, exact_date, exact_time
 from courtlens.operators.frames import keep_parsed, stack
 from courtlens.operators.percentiles import weighted_percentiles
@@ -18,9 +20,9 @@ DELAY_PERCENTILES = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99}
 def nightly_slice_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Accepted rows per table and way of writing their time, with how often the nightly loads take them.
 
-    Nights are cut by comparing times as text. A time that begins with a real date is loaded ``once``, a
-    bare date ``twice`` and a missing time ``never``. Any other text goes ``astray``, into whichever
-    night it sorts, if any. ``time_shape`` is the text with a 9 for every digit.
+    Nights are cut by comparing times as text. A time that begins with a real date is loaded ``once``, and a
+    bare date ``twice``. A time that is missing, or sorts before or after all dates, is loaded ``never``. Any
+    other text goes ``astray``, into the night where it sorts. ``time_shape`` has a 9 for every digit.
     """
     times = stack(
         read_table(spark, source, table)
@@ -28,8 +30,9 @@ def nightly_slice_audit(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.lit(table).alias("source_table"), F.col(column).alias("time"))
         for table, column in TIME_COLUMNS.items()
     )
+    in_calendar = F.coalesce(F.col("time").between(str(date.min), str(date.max)), F.lit(False))
     loaded = (
-        F.when(is_empty("time"), "never")
+        F.when(~in_calendar, "never")
         .when(exact_date(F.substring("time", 1, 10)).isNull(), "astray")
         .when(F.length("time") == 10, "twice")
         .otherwise("once")
