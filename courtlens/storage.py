@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,17 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
+def snapshot(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table that is dropped when the application ends.
 
     Spark plans with a table's real size, while a checkpoint inherits an estimate. That matters in
     loops, where estimates multiply, and after ``explode``, where they are low enough to get a large
-    result broadcast.
+    result broadcast. Readers also skip the columns and the partitions that they do not need.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "snapshot")
     # Dictionaries would make repeated ids look far smaller on disk than they are in a broadcast.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").partitionBy(*partition_columns).parquet(folder)
     filesystem, own_folder = _locate(spark, folder)
     filesystem.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -63,12 +64,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when the query ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system that Spark can read."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)] if exists(spark, folder) else []
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

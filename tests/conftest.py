@@ -32,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """Realistic source tables with some twenty thousand passes."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> Path:
     """Ten times the rows of ``sample_tables``."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,9 @@ def odd_tables(tmp_path_factory) -> Path:
     from tests.support import write_tables
 
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+def _samples(size: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / size

@@ -1,10 +1,12 @@
 """Where intermediate results are put."""
 
+import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from courtlens.storage import shared_folder, snapshot
+from courtlens.storage import releasing_shuffles, shared_folder, snapshot
 
 
 def session_with(master: str, setting: str | None) -> Mock:
@@ -35,3 +37,17 @@ def test_a_snapshot_lies_in_the_shared_folder(spark):
     stored = snapshot(spark.range(5))
     assert stored.count() == 5
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_shuffle_files_can_be_released_as_soon_as_a_result_is_stored(spark):
+    (local_folder, *_) = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def files_left_by_a_shuffle() -> set[Path]:
+        before = set(Path(local_folder.getPath()).glob("*/shuffle_*"))
+        assert len(snapshot(spark.range(100, numPartitions=2).repartition(3)).collect()) == 100
+        time.sleep(1)
+        return set(Path(local_folder.getPath()).glob("*/shuffle_*")) - before
+
+    with releasing_shuffles(spark):
+        assert not files_left_by_a_shuffle()
+    assert files_left_by_a_shuffle()
