@@ -1,4 +1,4 @@
-"""Result tables in Parquet, filed as ``<root>/<table>/load_mode=<mode>/run_date=<date>``."""
+"""Result tables in Parquet, filed as ``<root>/<table>/version=<n>/load_mode=<mode>/run_date=<date>``."""
 
 from dataclasses import dataclass
 
@@ -9,13 +9,19 @@ from pyspark.sql.types import DateType, StructType
 from courtlens.loads import Load, Mode
 from courtlens.sinks.parquet import is_complete, replace_days, replace_folder
 from courtlens.sources.schemas import table_schema
+from courtlens.storage import names_in
 
 _FILING = table_schema("load_mode", run_date=DateType())
 
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """A folder of result tables. Each night owns a subfolder, so repeating it replaces only its own rows."""
+    """A folder of result tables.
+
+    A full load writes a new version of its table, and readers take the latest complete one. So they see the
+    old rows until the new ones are all there, also if the load fails. Within a version, each night owns a
+    subfolder, so repeating it replaces only its own rows.
+    """
 
     root: str
     tables_at_once: int = 8
@@ -25,22 +31,36 @@ class FolderTarget:
 
         Rows are rebalanced first, so that a small result of a large job does not become thousands of files.
         """
+        spark = rows.sparkSession
         if load.mode is Mode.FULL:
             filed = rows.hint("rebalance").withColumn("load_mode", F.lit(load.mode.value))
-            replace_folder(filed, f"{self.root}/{table}", *_FILING.names)
+            replace_folder(filed, self._folder(table, max(self._versions(spark, table), default=0) + 1), *_FILING.names)
         elif load.first == load.last:
-            replace_folder(rows.drop("run_date").hint("rebalance"), f"{self._nights(table)}/run_date={load.first}")
+            night = f"{self._nights(spark, table)}/run_date={load.first}"
+            replace_folder(rows.drop("run_date").hint("rebalance"), night)
         else:
-            replace_days(rows, self._nights(table), "run_date", load.run_dates)
+            replace_days(rows, self._nights(spark, table), "run_date", load.run_dates)
 
     def holds(self, spark: SparkSession, table: str, load: Load) -> bool:
         """Whether a table is known to hold a daily load completely, so that a restart may skip it."""
-        nights = (f"{self._nights(table)}/run_date={day}" for day in load.run_dates)
-        return load.mode is Mode.DAILY and all(is_complete(spark, night) for night in nights)
+        nights = self._nights(spark, table)
+        return load.mode is Mode.DAILY and all(is_complete(spark, f"{nights}/run_date={day}") for day in load.run_dates)
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """A stored table with the ``load_mode`` and ``run_date`` of each row."""
-        return spark.read.schema(StructType([*schema, *_FILING])).parquet(f"{self.root}/{table}")
+        return spark.read.schema(StructType([*schema, *_FILING])).parquet(self.current_folder(spark, table))
+
+    def current_folder(self, spark: SparkSession, table: str) -> str:
+        """The version to read; housekeeping may expire earlier ones. Nights before any full load are version 0."""
+        folders = (self._folder(table, version) for version in sorted(self._versions(spark, table), reverse=True))
+        return next((folder for folder in folders if is_complete(spark, folder)), self._folder(table, 0))
+
+    def _versions(self, spark: SparkSession, table: str) -> list[int]:
+        names = names_in(spark, f"{self.root}/{table}")
+        return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+
+    def _folder(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/version={version}"
 
-    def _nights(self, table: str) -> str:
-        return f"{self.root}/{table}/load_mode={Mode.DAILY}"
+    def _nights(self, spark: SparkSession, table: str) -> str:
+        return f"{self.current_folder(spark, table)}/load_mode={Mode.DAILY}"

@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql
 
 def test_nightly_loads_in_full_up_to_go_live(spark, odd_tables, tmp_path):
     main(f"nightly --source {odd_tables} --target {tmp_path} --run-date 2020-03-02 --go-live 2020-03-02".split())
-    assert len(list(tmp_path.glob("*/load_mode=full/run_date=2020-03-02"))) == 16
+    assert len(list(tmp_path.glob("*/version=1/load_mode=full/run_date=2020-03-02"))) == 16
 
 
 def test_a_terminated_night_finishes_the_tables_in_hand(spark, odd_tables, tmp_path, monkeypatch):
@@ -28,7 +28,7 @@ def test_a_terminated_night_finishes_the_tables_in_hand(spark, odd_tables, tmp_p
     monkeypatch.setattr(FolderTarget, "write", write_and_terminate)
     with pytest.raises(RunStopped, match="car_parking_stoptime_result"):
         main(f"nightly --source {odd_tables} --target {tmp_path} --run-date 2020-03-02".split())
-    assert {path.parents[2].name for path in tmp_path.rglob("_SUCCESS")} == set(TABLES)
+    assert {path.parents[3].name for path in tmp_path.rglob("_SUCCESS")} == set(TABLES)
 
 
 def test_backfill_of_one_job(spark, odd_tables, tmp_path):
