@@ -14,12 +14,15 @@ from threading import Event
 from pyspark.sql import SparkSession
 
 from courtlens.loads import GO_LIVE
+from courtlens.plans.job import Job
 from courtlens.plans.nightly import ALL_JOBS, LIVE_JOBS, run_backfill, run_night
+from courtlens.plans.payment import job_in_database
 from courtlens.registry import job_functions, stream_jobs
 from courtlens.session import build_session
 from courtlens.sinks import DatabaseTarget, FolderTarget, Target
 from courtlens.sources import SCHEMAS, Database, Partitioning, Source, read_topic, stream_table
 from courtlens.sources.database import Bound
+from courtlens.sources.payments import PaymentDatabase
 from courtlens.streaming.job import DEFAULT_INTERVAL
 
 
@@ -41,6 +44,7 @@ def _nightly(options: argparse.Namespace) -> None:
             options.run_date,
             options.go_live,
             with_device_auth=options.with_device_auth,
+            variants=_variants(spark, options),
             resume=options.resume,
             stop_before=lambda _: stop.is_set(),
         )
@@ -49,7 +53,17 @@ def _nightly(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     jobs = [job for job in ALL_JOBS if job.name in options.job] or LIVE_JOBS
     spark, source = _session_and_source(options)
-    run_backfill(spark, source, _target(options.target), options.first, options.last, options.go_live, jobs=jobs)
+    nights = (options.first, options.last, options.go_live)
+    run_backfill(spark, source, _target(options.target), *nights, jobs=jobs, variants=_variants(spark, options))
+
+
+def _variants(spark: SparkSession, options: argparse.Namespace) -> list[Job]:
+    if not options.payments_in_database:
+        return []
+    if not options.database:
+        raise SystemExit("--payments-in-database needs --database.")
+    payments = PaymentDatabase(_database(options.database, "SOURCE"), *options.payments_in_database)
+    return [job_in_database(spark, payments)]
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -104,7 +118,8 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _session_and_source(options: argparse.Namespace) -> tuple[SparkSession, Source]:
-    if bool(options.source) == bool(options.catalog_table or options.database_table):
+    by_table = options.catalog_table or options.database_table
+    if (options.source and by_table) or not (options.source or by_table or vars(options).get("payments_in_database")):
         raise SystemExit("Give either --source, or --catalog-table and --database-table for each table.")
     if options.database_table and not options.database:
         raise SystemExit("--database-table needs --database.")
@@ -191,6 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="folder, or JDBC URL with COURTLENS_TARGET_USER and _PASSWORD")
     target.add_argument("--go-live", type=date.fromisoformat, default=GO_LIVE, help="last date that loads in full")
+    target.add_argument(
+        "--payments-in-database",
+        nargs=2,
+        metavar=("RECORDS", "ORDERS"),
+        help="let --database pair and total these two tables, and fetch only the totals",
+    )
 
     parser = argparse.ArgumentParser(prog="courtlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

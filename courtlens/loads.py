@@ -23,11 +23,16 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class Load:
-    """A mode and the run dates, ``first`` to ``last``, under which the results are filed."""
+    """A mode and the run dates, ``first`` to ``last``, under which the results are filed.
+
+    With a ``cutoff``, sources need an ``arrival_time``, and a night sees only the rows that arrived before
+    that time of day on its run date. This loads past nights as they stood then.
+    """
 
     mode: Mode
     first: date
     last: date
+    cutoff: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.last < self.first:
@@ -39,9 +44,9 @@ class Load:
         return cls(Mode.FULL, run_date, run_date)
 
     @classmethod
-    def daily(cls, first: date, last: date | None = None) -> "Load":
+    def daily(cls, first: date, last: date | None = None, cutoff: timedelta | None = None) -> "Load":
         """One night, or a range of nights computed in a single pass over the sources."""
-        return cls(Mode.DAILY, first, last or first)
+        return cls(Mode.DAILY, first, last or first, cutoff)
 
     @classmethod
     def for_night(cls, run_date: date, go_live: date = GO_LIVE) -> "Load":
@@ -53,13 +58,19 @@ class Load:
         """All run dates in order."""
         return [self.first + offset * _ONE_DAY for offset in range((self.last - self.first).days + 1)]
 
+    def first_night(self) -> Column:
+        """The first run date that can see a source row."""
+        if self.cutoff is None:
+            return F.lit(self.first)
+        return F.greatest(F.date_add((F.col("arrival_time") - F.lit(self.cutoff)).cast("date"), 1), F.lit(self.first))
+
     def slice_by_timestamp(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows of this load with their ``run_date``, which is the day after the timestamp."""
         if self.mode is Mode.FULL:
             return rows.withColumn("run_date", F.lit(self.first))
         time = F.col(column)
         in_range = (time >= start_of(self.first - _ONE_DAY)) & (time < start_of(self.last))
-        return rows.where(in_range).withColumn("run_date", F.date_add(time.cast("date"), 1))
+        return self._arrived(rows.where(in_range).withColumn("run_date", F.date_add(time.cast("date"), 1)))
 
     def slice_by_text(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows of this load with their ``run_date``, for times that are held as text.
@@ -70,9 +81,12 @@ class Load:
         if self.mode is Mode.DAILY:
             rows = rows.where(F.col(column).between(str(self.first - _ONE_DAY), str(self.last)))
         if self.first == self.last:
-            return rows.withColumn("run_date", F.lit(self.first))
+            return self._arrived(rows.withColumn("run_date", F.lit(self.first)))
         nights = rows.withColumn("run_date", F.explode(self._nights_of(F.col(column))))
-        return nights.where(F.col("run_date").between(self.first, self.last))
+        return self._arrived(nights.where(F.col("run_date").between(self.first, self.last)))
+
+    def _arrived(self, dated: DataFrame) -> DataFrame:
+        return dated if self.cutoff is None else dated.where(self.first_night() <= F.col("run_date"))
 
     def _nights_of(self, text: Column) -> Column:
         days = F.sequence(F.lit(self.first - _ONE_DAY), F.lit(self.last))

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from courtlens.functions.labels import written_day
 from courtlens.functions.money import lenient_amount
-from courtlens.loads import GO_LIVE, Load, Mode
+from courtlens.loads import GO_LIVE, Load
 from courtlens.plans.job import DEFAULT_RUN_DATE, Job, count_records, counted, listing
 from courtlens.records.acceptance import rows_to_load
 from courtlens.records.parking import stay_labels
@@ -37,13 +37,8 @@ def parking_results(load: Load, parking: DataFrame) -> dict[str, DataFrame]:
             "due": lenient_amount("consumemoney"),
         }
     )
-    return count_records(
-        stays,
-        TABLES,
-        sift_repeats=load.mode is Mode.FULL,
-        payedmoney_total=F.sum("paid").cast("double"),
-        consumemoney_total=F.sum("due").cast("double"),
-    )
+    takings = {"payedmoney_total": F.sum("paid").cast("double"), "consumemoney_total": F.sum("due").cast("double")}
+    return count_records(stays, TABLES, **takings)
 
 
 JOB = Job("car_parking", ["car_parking"], TABLES, parking_results)

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from courtlens.concurrency import map_concurrently
 from courtlens.loads import Load
 from courtlens.operators.frames import stack
-from courtlens.operators.repeats import mark_repeats
 from courtlens.operators.rollups import roll_up
 from courtlens.sinks import FolderTarget, Target
 from courtlens.sources import Source, check_columns, read_table
@@ -72,13 +71,18 @@ class Job:
         of_load = (F.col("load_mode") == load.mode.value) & F.col("run_date").between(load.first, load.last)
         return {table: target.read(spark, table, schema).where(of_load) for table, schema in self.tables.items()}
 
-    def _load(self, spark: SparkSession, source: Source, target: Target, load: Load, tables: Sequence[str]) -> None:
+    def results(self, spark: SparkSession, source: Source, load: Load) -> dict[str, DataFrame]:
+        """What a load would store now: each table's rows with their ``run_date``."""
         for table in self.sources:
             check_columns(spark, source, table)
         results = self.compute(load, *(read_table(spark, source, table) for table in self.sources))
+        return {table: results[table].select(*schema.names, "run_date") for table, schema in self.tables.items()}
+
+    def _load(self, spark: SparkSession, source: Source, target: Target, load: Load, tables: Sequence[str]) -> None:
+        results = self.results(spark, source, load)
 
         def write(table: str) -> None:
-            target.write(table, results[table].select(*self.tables[table].names, "run_date"), load)
+            target.write(table, results[table], load)
             log.info("Loaded %s (%s, %s to %s)", table, load.mode, load.first, load.last)
 
         map_concurrently(spark, write, tables, target.tables_at_once)
@@ -89,22 +93,10 @@ def counted(*keys: str) -> StructType:
     return table_schema(*keys, countnum=BIGINT)
 
 
-def count_records(
-    rows: DataFrame, tables: Mapping[str, StructType], *, sift_repeats: bool = False, **other_measures: Column
-) -> dict[str, DataFrame]:
-    """Fill result tables per run date, counting each ``rowkey`` once per group.
-
-    A distinct count shuffles every key once per table. With ``sift_repeats``, a first pass finds the keys
-    that come more than once. Only those are compared, and all others are just counted. That pays where
-    few keys repeat and the load takes most of the rows that it scans.
-    """
-    records = F.count_distinct("rowkey")
-    if sift_repeats:
-        rows = mark_repeats(rows, ["rowkey"])
-        alone, key = F.col("repeats").isNull(), F.col("rowkey")
-        records = F.count(F.when(alone, key)) + F.count_distinct(F.when(~alone, key))
+def count_records(rows: DataFrame, tables: Mapping[str, StructType], **other_measures: Column) -> dict[str, DataFrame]:
+    """Fill result tables per run date from one scan of ``rows``, counting each ``rowkey`` once per group."""
     columns = {table: [*schema.names, "run_date"] for table, schema in tables.items()}
-    return roll_up(rows, columns, {"countnum": records, **other_measures})
+    return roll_up(rows, columns, {"countnum": F.count_distinct("rowkey"), **other_measures})
 
 
 def listing(

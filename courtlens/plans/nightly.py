@@ -28,8 +28,9 @@ ALL_JOBS = (
 )
 LIVE_JOBS = tuple(job for job in ALL_JOBS if job is not device_auth.JOB)
 
-# The result columns that count source records.
+# The result columns that count source records, and those that hold the money taken.
 _COUNT_COLUMNS = ("countnum", "total_times")
+_MONEY_COLUMNS = ("payedmoney_total", "total_money")
 
 
 def run_night(
@@ -40,6 +41,7 @@ def run_night(
     go_live: date = GO_LIVE,
     *,
     with_device_auth: bool = False,
+    variants: Sequence[Job] = (),
     resume: bool = False,
     stop_before: Callable[[str], bool] | None = None,
 ) -> Load:
@@ -47,9 +49,10 @@ def run_night(
 
     The first job that fails ends the run with its error. A failed night can be started again, with
     ``resume`` to skip the tables that it finished. ``stop_before`` is described at :meth:`Job.run`.
+    ``variants`` run in place of the jobs with their names.
     """
     load = Load.for_night(run_date, go_live)
-    for job in _jobs(with_device_auth):
+    for job in _replaced(_jobs(with_device_auth), variants):
         job.run(spark, source, target, load, resume=resume, stop_before=stop_before)
     return load
 
@@ -63,11 +66,12 @@ def run_backfill(
     go_live: date = GO_LIVE,
     *,
     jobs: Sequence[Job] = LIVE_JOBS,
+    variants: Sequence[Job] = (),
 ) -> None:
     """Load the nights from ``first`` to ``last`` as daily loads, in one pass for all of them."""
     if first <= go_live:
         raise ValueError(f"The full load covers the nights up to {go_live}; a backfill must begin after that.")
-    for job in jobs:
+    for job in _replaced(jobs, variants):
         job.run(spark, source, target, Load.daily(first, last))
 
 
@@ -98,6 +102,33 @@ def nightly_run(
     return stack(reports)
 
 
+def nightly_backfill(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first: date = date(2020, 2, 26),
+    last: date = date(2020, 3, 16),
+    go_live: date = GO_LIVE,
+) -> DataFrame:
+    """Catch up a range of nights, and report the rows, records and money that each now has in each table."""
+    folder = FolderTarget(target or fresh_folder(spark, "backfill"))
+    run_backfill(spark, source, folder, first, last, go_live)
+    # The undated row of each table stands in every night, which keeps empty nights listed.
+    nights = F.when(F.isnull("run_date"), F.sequence(F.lit(first), F.lit(last))).otherwise(F.array("run_date"))
+    return (
+        _stored_rows(spark, folder, LIVE_JOBS)
+        .withColumn("night", F.explode(nights))
+        .where(F.col("night").between(first, last))
+        .groupBy(F.col("night").cast("string"), "result_table")
+        .agg(
+            F.count("run_date").alias("stored_rows"),
+            F.sum("records").alias("count_total"),
+            F.sum("money").alias("money_total"),
+        )
+        .withColumnRenamed("night", "run_date")
+    )
+
+
 def nightly_run_restart(
     spark: SparkSession,
     source: Source,
@@ -132,14 +163,20 @@ def _jobs(with_device_auth: bool) -> Sequence[Job]:
     return ALL_JOBS if with_device_auth else LIVE_JOBS
 
 
+def _replaced(jobs: Sequence[Job], variants: Sequence[Job]) -> list[Job]:
+    by_name = {job.name: job for job in variants}
+    return [by_name.get(job.name, job) for job in jobs]
+
+
 def _stored_rows(spark: SparkSession, folder: FolderTarget, jobs: Sequence[Job]) -> DataFrame:
-    """Each stored row's table, run date and counted records, plus an undated row that keeps empty tables listed."""
+    """Each stored row's table, run date, records and money, plus an undated row that keeps empty tables listed."""
     schemas = {table: schema for job in jobs for table, schema in job.tables.items()}
     stored = (
         folder.read(spark, table, schema).select(
             F.lit(table).alias("result_table"),
             "run_date",
             *(F.col(name).alias("records") for name in _COUNT_COLUMNS if name in schema.names),
+            *(F.col(name).cast("double").alias("money") for name in _MONEY_COLUMNS if name in schema.names),
         )
         for table, schema in schemas.items()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from courtlens.streaming.job import StreamJob
 
-_PACKAGES = ("plans", "merges", "quality", "reports", "estimates", "models", "streaming")
+JOB_PACKAGES = ("plans", "merges", "quality", "reports", "estimates", "models", "streaming")
 
 
 def job_functions() -> dict[str, Callable[..., DataFrame]]:
@@ -31,7 +31,7 @@ def stream_jobs() -> dict[str, type[StreamJob]]:
 
 
 def _public_members() -> Iterator[tuple[str, object]]:
-    for name in _PACKAGES:
+    for name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for member_name, member in vars(importlib.import_module(found.name)).items():

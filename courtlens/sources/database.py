@@ -70,11 +70,15 @@ class Database:
         """A MySQL database."""
         return cls(f"jdbc:mysql://{host}:{port}/{name}", {"user": user, "password": password})
 
+    @property
+    def kind(self) -> str:
+        """The kind of database as its address names it, such as ``postgresql``."""
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
     @property
     def connection_properties(self) -> dict[str, str]:
         """The given properties on top of the defaults for this kind of database."""
-        kind = self.url.removeprefix("jdbc:").partition(":")[0]
-        return {**_DEFAULT_PROPERTIES.get(kind, {}), **self.properties}
+        return {**_DEFAULT_PROPERTIES.get(self.kind, {}), **self.properties}
 
     def read_table(self, spark: SparkSession, table: str, split: Partitioning | None = None) -> DataFrame:
         """A table or view. Spark passes filters and the choice of columns on to the database."""

@@ -55,3 +55,13 @@ SCHEMAS = {
         delete_flag=INTEGER,
     ),
 }
+
+# Event tables may also come with the time at which each row reached the source.
+ARRIVAL_TABLES = {
+    table: f"{table}_arrivals"
+    for table in ("ic_card", "car_parking", "device_auth", "device_access", "payment_record", "payment_order")
+}
+SCHEMAS |= {
+    name: StructType([*SCHEMAS[table], *table_schema(arrival_time=WALL_CLOCK)])
+    for table, name in ARRIVAL_TABLES.items()
+}

@@ -7,6 +7,8 @@ import json
 import random
 from datetime import datetime, timedelta
 
+from courtlens.sources.schemas import ARRIVAL_TABLES
+
 EMPTY = [None, "", " "]
 COURTS = ["c1", "c1", "c1", "c2", "c3", "c4", "😀", "～"]
 ODD_COURTS = [*EMPTY, "C1", " c2 ", "unknown", "É"]
@@ -81,7 +83,11 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "base_court": [_court(dice) for _ in range(80)],
         "erp_org": [_unit(dice) for _ in range(160)],
     }
-    return {name: dice.with_repeats(rows) for name, rows in tables.items()} | {"car_stream": _topic(dice, stays[200:])}
+    tables = {name: dice.with_repeats(rows) for name, rows in tables.items()}
+    tables["car_stream"] = _topic(dice, stays[200:])
+    for table, name in ARRIVAL_TABLES.items():
+        tables[name] = [{**row, "arrival_time": dice.time()} for row in tables[table]]
+    return tables
 
 
 def _pass(dice: Dice) -> dict:

@@ -6,7 +6,7 @@ import pytest
 
 import courtlens
 from courtlens.plain_sql import sql_file
-from courtlens.registry import job_functions
+from courtlens.registry import JOB_PACKAGES, job_functions
 from tests.support import assert_matches_sql
 
 EXACT_JOBS = {name: job for name, job in job_functions().items() if sql_file(job).exists()}
@@ -20,5 +20,6 @@ def test_job_matches_its_sql(spark, request, job, tables):
 
 
 def test_every_sql_file_belongs_to_a_job():
-    names = {path.stem for path in Path(courtlens.__file__).parent.rglob("*.sql")}
+    root = Path(courtlens.__file__).parent
+    names = {path.stem for package in (*JOB_PACKAGES, "records") for path in (root / package).rglob("*.sql")}
     assert names - EXACT_JOBS.keys() == {"parsed_sources"}

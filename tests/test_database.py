@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from courtlens.cli import main
 from courtlens.loads import Load
-from courtlens.plans import dimensions
-from courtlens.sinks import DatabaseTarget
+from courtlens.plans import dimensions, payment
+from courtlens.sinks import DatabaseTarget, FolderTarget
 from courtlens.sinks.database import LoadMismatch
-from courtlens.sources import Database, Partitioning
-from tests.support import bag, frame
+from courtlens.sources import SCHEMAS, Database, Partitioning
+from courtlens.sources.payments import DERBY_PATTERN_FUNCTION, PaymentDatabase
+from tests.odd_rows import ODD_AMOUNTS
+from tests.support import bag, frame, source_frame
 
 NIGHT, NEXT_NIGHT = date(2020, 3, 2), date(2020, 3, 3)
 STALE = [("stale", 0)]
@@ -156,3 +158,47 @@ def test_addresses_are_built_and_passwords_stay_out_of_logs():
     assert mysql.url == "jdbc:mysql://db.example:3307/dashboards"
     assert Database(mysql.url).connection_properties["rewriteBatchedStatements"] == "true"
     assert "made-up" not in repr(postgresql) + repr(DatabaseTarget(mysql))
+
+
+@pytest.fixture
+def payment_tables(spark, database):
+    """Odd payments and orders in ``database``, and the same rows as a source of DataFrames."""
+    amounts = [*ODD_AMOUNTS, "1.0049996", "3.", "1e3", "9" * 20, "-" + "9" * 20, "0" * 40 + "1"]
+    times = [None, datetime(2020, 3, 1), datetime(2020, 3, 1, 23, 59, 59, 999_999), datetime(2020, 3, 2)]
+    records = [(f"n{number}", times[1], amount) for number, amount in enumerate(amounts)]
+    records += [(trade, time, "2.505") for trade in ("t", "t ", "T", None) for time in times]
+    orders = [(f"n{number}", number, "c") for number in range(len(amounts))]
+    orders += [("t", 4, "c"), ("t", 4, "c"), ("t", 6, "c"), ("t ", 4, "c "), ("T", None, None), (None, 1, "")]
+    source = {}
+    for table, middle, last, rows in (
+        ("payment_record", "pay_time TIMESTAMP", "total_amount", records),
+        ("payment_order", "payment_type INTEGER", "court_uuid", orders),
+    ):
+        database.execute(spark, f"CREATE TABLE {table} (out_trade_no VARCHAR(9), {middle}, {last} VARCHAR(50))")
+        for row in rows:
+            values = ("NULL" if v is None else str(v) if isinstance(v, int) else f"'{v}'" for v in row)
+            database.execute(spark, f"INSERT INTO {table} VALUES ({', '.join(values)})")
+        source[table] = source_frame(spark, table, (dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows))
+    database.execute(spark, DERBY_PATTERN_FUNCTION)
+    return source
+
+
+@pytest.mark.parametrize(
+    "load", [Load.full(NIGHT), Load.daily(NIGHT), Load.daily(NIGHT, NEXT_NIGHT)], ids=["full", "night", "backfill"]
+)
+def test_the_database_totals_payments_as_spark_does(spark, database, payment_tables, load):
+    remote = payment.job_in_database(spark, PaymentDatabase(database)).results(spark, {}, load)
+    for table, rows in payment.JOB.results(spark, payment_tables, load).items():
+        assert bag(remote[table]) == bag(rows) != bag([])
+
+
+def test_only_the_totals_of_the_wanted_days_leave_the_database(spark, database, payment_tables):
+    fetched = database.read_query(spark, PaymentDatabase(database).totals_query((NIGHT, NEXT_NIGHT)))
+    assert bag(fetched.select("pay_day", "payments")) == bag([(NIGHT, 2), (NIGHT, 1), (NIGHT, 1), (NIGHT, 1)])
+
+
+def test_the_command_line_leaves_payment_totals_to_the_database(spark, database, payment_tables, tmp_path):
+    remote = f"--database {database.url} --payments-in-database payment_record payment_order"
+    main(f"backfill {remote} --job payment --first {NEXT_NIGHT} --last {NEXT_NIGHT} --target {tmp_path}".split())
+    stored = FolderTarget(str(tmp_path)).read(spark, "payment_times_result", payment.TABLES["payment_times_result"])
+    assert sum(row.total_times for row in stored.collect()) == 5

@@ -110,6 +110,21 @@ def test_a_job_that_fails_replaces_nothing(spark, target):
     assert stored_counts(spark, target) == bag([("full", MARCH_1, 1)])
 
 
+def test_the_old_table_outlives_a_full_write_that_fails_midway(spark, target):
+    source = cards_saved_at(spark, "2020-03-01 08:00:00")
+    for load in (Load.full(MARCH_1), Load.daily(MARCH_2)):
+        ic_card.JOB.run(spark, source, target, load)
+
+    rows = ic_card.JOB.results(spark, source, Load.full(MARCH_3))[TABLE]
+    failing = rows.union(rows.withColumn("courtid", F.raise_error("disk is full")))
+    with pytest.raises(Exception, match="disk is full"):
+        target.write(TABLE, failing, Load.full(MARCH_3))
+    assert stored_counts(spark, target) == bag([("full", MARCH_1, 1), ("daily", MARCH_2, 1)])
+
+    target.write(TABLE, rows, Load.full(MARCH_3))
+    assert stored_counts(spark, target) == bag([("full", MARCH_3, 1)])
+
+
 def test_a_failed_write_fails_the_run(spark, odd_tables, tmp_path):
     not_a_folder = tmp_path / "file"
     not_a_folder.write_text("")
