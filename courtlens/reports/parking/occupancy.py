@@ -13,6 +13,9 @@ from courtlens.functions.times import DAY, HOUR, moment_date, moment_text, perio
 from courtlens.records.parking import timed_stays
 from courtlens.sources import Source, read_table
 
+# The most hours or days that one row is spread into.
+_BLOCK_PERIODS = 8192
+
 
 def parking_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Per court and day with any car: the cars at midnight, the most at once, and when that was first reached."""
@@ -90,8 +93,15 @@ def _stays(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_quiet_periods(periods: DataFrame, number: str, calendar: WindowSpec) -> DataFrame:
-    """Repeat a period that leaves cars ``remaining``, marked ``quiet``, up to the next one in which any move."""
-    own = F.col(number)
+    """Repeat a period that leaves cars ``remaining``, marked ``quiet``, up to the next one in which any move.
+
+    A mistyped exit can lie centuries ahead, so gaps are cut into blocks and dealt out before they are filled.
+    """
+    own, block = F.col(number), F.col("block")
     until = F.when(F.col("remaining") > 0, F.lead(own).over(calendar) - 1).otherwise(own)
-    repeated = periods.withColumn("until", until).withColumn("each", F.explode(F.sequence(own, "until")))
-    return repeated.withColumns({"quiet": F.col("each") > own, number: F.col("each")}).drop("until", "each")
+    starts = F.sequence(own, "until", F.lit(_BLOCK_PERIODS))
+    blocks = periods.withColumn("until", until).withColumn("block", F.explode(starts))
+    # With a stated number, adaptive execution does not merge the partitions, which are small only for now.
+    dealt = blocks.repartition(int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions")), "courtid", block)
+    repeated = dealt.withColumn("each", F.explode(F.sequence(block, F.least("until", block + _BLOCK_PERIODS - 1))))
+    return repeated.withColumns({"quiet": F.col("each") > own, number: F.col("each")}).drop("until", "block", "each")

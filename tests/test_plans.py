@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from courtlens.loads import Load
 from courtlens.operators.frames import join_summary
 from courtlens.operators.repeats import mark_repeats
+from courtlens.plans import car_parking, device_access
 from courtlens.records.acceptance import rows_to_load
 from courtlens.records.parking import stay_messages
 from courtlens.reports.access.people import access_weekly_retention
 from courtlens.reports.parking.fees import parking_top_debtors
+from courtlens.reports.parking.occupancy import parking_hourly_occupancy
 from courtlens.reports.payments.totals import payment_totals_merged
 from courtlens.sources import read_table
-from tests.support import bag, physical_plan, settings
+from tests.support import bag, physical_plan, settings, source_frame
 
 # Makes a few megabytes behave like a table that is too large to broadcast or to give to one task.
 AS_IF_LARGE = {
@@ -64,6 +66,29 @@ def test_a_repeated_trade_number_is_multiplied_and_not_paired_out(spark):
     assert bag(payment_totals_merged(spark, source)) == bag([("2020-03-01", "c", "物业缴费", 10**12, 2 * 10**12)])
 
 
+@pytest.mark.parametrize("job", [car_parking.JOB, device_access.JOB], ids=lambda job: job.name)
+def test_a_full_load_scans_once_and_each_table_reads_only_its_own_results(spark, odd_tables, job):
+    rows, scanned = read_table(spark, odd_tables, job.name), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        results = job.results(spark, {job.name: rows.mapInArrow(count, rows.schema)}, Load.full(date(2020, 2, 25)))
+    assert scanned.value == rows.count()
+    assert all("PartitionFilters: [isnotnull(_grouping" in physical_plan(table) for table in results.values())
+
+
+def test_a_stay_of_a_century_is_spread_over_tasks_and_loses_no_hour(spark):
+    stay = {"rowkey": "k", "courtid": "c", "intime": "2020-01-01 00:00:00", "outtime": "2120-01-01 00:00:00"}
+    hours = parking_hourly_occupancy(spark, {"car_parking": source_frame(spark, "car_parking", [stay])})
+    seconds = [row[1] for row in hours.groupBy(F.spark_partition_id()).sum("car_seconds").collect()]
+    assert sum(seconds) == (date(2120, 1, 1) - date(2020, 1, 1)).total_seconds()
+    assert max(seconds) < sum(seconds) / 3
+
+
 def test_a_nights_range_reaches_the_scan(spark, sample_tables):
     access = read_table(spark, sample_tables, "device_access")
     plan = physical_plan(rows_to_load(access, "device_access", Load.daily(date(2020, 3, 2))))
