@@ -1,6 +1,6 @@
 """Daily parking takings that follow late and corrected exits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
@@ -19,28 +19,35 @@ _BOOKING_TYPES = {"out_day": DateType(), "paid": AMOUNT_TYPE}
 _POSITION_TYPES = {name: SCHEMAS["car_stream"][name].dataType for name in MESSAGE_ORDER}
 
 _BOOKINGS = table_schema("rowkey", "courtid", **_BOOKING_TYPES)
+_BOOKED_DAYS = table_schema("rowkey", bucket=BIGINT, out_day=DateType())
 _CORRECTIONS = table_schema("rowkey", "courtid", **_BOOKING_TYPES, **_POSITION_TYPES)
 _TAKINGS = table_schema("courtid", out_day=DateType(), stays=BIGINT, paid_total=DecimalType(18, 2))
 
+_BUCKETS = 1024
+
 
 class DailyTakings:
     """Takings per court and day, stored in a folder with one subfolder per day.
 
-    Beside them lie the bookings they were first computed from, one per stay, court and day, and the latest
-    correction of each stay. A merge recomputes only the days that a changed stay enters or leaves.
+    Beside them lie the bookings they were first computed from, also by day, and the latest correction of
+    each stay. A narrow table, sorted by a hash bucket of the stay, tells on which days a stay was booked.
+    A merge reads the buckets of the changed stays there, and then only the days that they enter or leave.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.takings_folder = f"{folder}/takings"
         self.bookings_folder = f"{folder}/bookings"
+        self.booked_days_folder = f"{folder}/booked_days"
         self.corrections = KeyedTable(spark, f"{folder}/corrections", _CORRECTIONS, ["rowkey"])
 
     def start(self, parking: DataFrame) -> None:
         """Compute all takings from the parking table. Corrections that were merged earlier stay in force."""
         dated = _as_bookings(parking).where(F.col("out_day").isNotNull())
         bookings = dated.groupBy("rowkey", "courtid", "out_day").agg(F.sum("paid").alias("paid"))
-        replace_folder(bookings.sortWithinPartitions("out_day"), self.bookings_folder)
+        replace_folder(bookings.hint("rebalance", "out_day"), self.bookings_folder, "out_day")
+        booked_days = self._bookings().select("rowkey", _bucket(), "out_day")
+        replace_folder(booked_days.orderBy("bucket", "rowkey"), self.booked_days_folder)
         takings = _takings(_corrected(self._bookings(), self.corrections.read()))
         replace_folder(takings.hint("rebalance", "out_day"), self.takings_folder, "out_day")
 
@@ -50,11 +57,13 @@ class DailyTakings:
         exits = _as_bookings(exit_messages(messages).where(filled("rowkey")), *MESSAGE_ORDER)
         changes = checkpoint(self.corrections.newer(exits, MESSAGE_ORDER, before=batch))
 
-        current = _corrected(self._bookings(), self.corrections.read())
-        touched = stack([current.join(changes, "rowkey", "left_semi"), changes])
+        corrections = self.corrections.read()
+        booked = self._booked_days(changes).join(corrections, "rowkey", "left_anti")
+        touched = stack([stack([booked, corrections]).join(changes, "rowkey", "left_semi"), changes])
         days = distinct_days(touched.where(F.col("out_day").isNotNull()), "out_day")
         if days:
-            recomputed = _takings(_corrected(current, changes).where(F.col("out_day").isin(*days)))
+            current = _corrected(_corrected(self._bookings(), corrections), changes)
+            recomputed = _takings(current.where(F.col("out_day").isin(*days)))
             replace_days(checkpoint(recomputed), self.takings_folder, "out_day", days)
         # Recorded last, so that a merge that was interrupted is done in full when it is repeated.
         self.corrections.upsert(changes, batch)
@@ -66,6 +75,11 @@ class DailyTakings:
     def _bookings(self) -> DataFrame:
         return self.spark.read.schema(_BOOKINGS).parquet(self.bookings_folder)
 
+    def _booked_days(self, changes: DataFrame) -> DataFrame:
+        buckets = changes.agg(F.array_join(F.collect_set(_bucket()).cast("array<string>"), ", ")).first()[0]
+        stored = self.spark.read.schema(_BOOKED_DAYS).parquet(self.booked_days_folder)
+        return stored.where(f"bucket IN ({buckets or 'NULL'})")
+
 
 def car_pay_late_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the takings of the parking table, merge the topic's exits into them, and return the result."""
@@ -75,6 +89,10 @@ def car_pay_late_merge(spark: SparkSession, source: Source, target: str | None =
     return takings.read()
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("rowkey"), F.lit(_BUCKETS)).alias("bucket")
+
+
 def _as_bookings(stays: DataFrame, *extra: str) -> DataFrame:
     """What each row adds to the takings. One without a court or a well-formed exit time has no day."""
     dated = with_parsed(stays, out_day=F.when(filled("courtid"), exact_time("outtime").cast("date")))

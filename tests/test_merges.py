@@ -42,13 +42,16 @@ def test_takings_ignore_the_order_and_repetition_of_changes(spark, odd_tables, t
     assert_matches_sql(takings.read(), car_pay_late_merge, odd_tables)
 
 
-def test_a_merge_rewrites_only_the_days_that_a_stay_leaves_or_enters(spark, tmp_path):
+def test_a_merge_reads_and_rewrites_only_the_days_that_a_stay_leaves_or_enters(spark, tmp_path):
     def stay(rowkey, day, paid):
         return {"rowkey": rowkey, "courtid": "c", "outtime": f"2020-03-0{day} 10:00:00", "payedmoney": paid}
 
     takings = DailyTakings(spark, str(tmp_path))
     takings.start(source_frame(spark, "car_parking", [stay("kept", 1, "3"), stay("moved", 2, "5")]))
     unaffected = data_files(tmp_path / "takings" / "out_day=2020-03-01")
+    # Corrupted on purpose: a merge that opened the bookings of this day would fail.
+    (untouched_bookings,) = data_files(tmp_path / "bookings" / "out_day=2020-03-01")
+    untouched_bookings.write_text("no longer Parquet")
 
     position = {"msg_offset": 1, "msg_partition": 0, "msg_time": datetime(2020, 3, 4)}
     correction = source_frame(spark, "car_stream", [{**position, "msg_value": json.dumps(stay("moved", 3, "8"))}])
