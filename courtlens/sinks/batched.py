@@ -57,8 +57,8 @@ class BatchedTable(ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """One row per key, in the table's schema, from the rows of several batches."""
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they should lie in the files."""
+    def _arrange(self, rows: DataFrame, absorbing: bool) -> DataFrame:
+        """The rows as they should lie in the files of a single batch, or of one that is ``absorbing`` others."""
         return rows
 
     @property
@@ -83,7 +83,7 @@ class BatchedTable(ABC):
         if _span(batch) > 1:
             absorbed = self._stored(batch + 1 - _span(batch), batch)
             rows = self._combine(absorbed.unionByName(rows.withColumn("batch", F.lit(batch))))
-        replace_folder(self._arrange(rows), self._path(batch))
+        replace_folder(self._arrange(rows, absorbing=_span(batch) > 1), self._path(batch))
 
 
 def _span(batch: int) -> int:

@@ -55,7 +55,10 @@ class KeyedTable(BatchedTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, ["batch"], self._values).select(*self.schema.names)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, absorbing: bool) -> DataFrame:
+        if self.sorted_by and absorbing:
+            # Each file gets its own range, and the hash lets a busy value span several files.
+            return rows.repartitionByRange(self.sorted_by, F.xxhash64(*self.keys)).sortWithinPartitions(self.sorted_by)
         # Without rebalancing, every batch of a stream would write one file per partition of its state.
         rows = rows.hint("rebalance")
         return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from courtlens.functions.labels import stay_band, user_type, written_day
 from courtlens.functions.text import filled
 from courtlens.functions.times import exact_time
-from courtlens.operators.frames import keep_parsed
+from courtlens.operators.frames import keep_parsed, stack
 from courtlens.records.acceptance import accepted
 from courtlens.records.dimensions import with_court
 from courtlens.records.parking import decoded_messages, exit_messages, may_be_exit
@@ -89,10 +89,11 @@ class ExitWindows(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         identified = decoded_messages(messages.where(may_be_exit())).where(filled("stay.rowkey", "stay.courtid"))
         exits = keep_parsed(identified, exit_time=exact_time("stay.outtime"))
-        # A late message travels along whole, so that one pass over the topic serves both tables.
-        late = F.when(F.col("msg_time") > F.col("exit_time") + F.lit(self.MAX_DELAY), F.struct(*messages.columns))
-        sightings = first_sightings(exits.select("stay.rowkey", "stay.courtid", "exit_time", late.alias("late")))
-        return on_changes(sightings, self._store)
+        is_late = F.coalesce(F.col("msg_time") > F.col("exit_time") + F.lit(self.MAX_DELAY), F.lit(False))
+        sightings = first_sightings(exits.where(~is_late).select("stay.rowkey", "stay.courtid", "exit_time"))
+        # Late messages bypass the state store, but share the query, so that both tables advance together.
+        late = exits.where(is_late).select(F.struct(*messages.columns).alias("late"))
+        return on_changes(stack([sightings, late]), self._store)
 
     def read(self) -> DataFrame:
         """Every window with an exit, including those that are still open."""

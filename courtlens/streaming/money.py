@@ -22,7 +22,7 @@ from courtlens.records.payments import TRADE, pair_up
 from courtlens.sinks import KeyedTable, TotalsTable
 from courtlens.sources import stream_table
 from courtlens.sources.schemas import BIGINT, table_schema
-from courtlens.storage import cached, fresh_folder
+from courtlens.storage import cached, checkpoint, fresh_folder
 from courtlens.streaming.job import StreamJob, on_changes
 from courtlens.streaming.state import arrival_facts, with_batch_time
 
@@ -117,9 +117,7 @@ class PaymentTotals(StreamJob):
             self.trades.upsert(changed, batch)
 
             returning = numbers.where(~F.col("is_new")).select(TRADE, "first_hour")
-            before = self.trades.lookup(returning, before=batch)
-            after = stack([self.trades.lookup(returning, before=batch + 1), changed.where("is_new")])
-            self.totals.add(stack([_withdrawn(_payments(before), "payments", "money"), _payments(after)]), batch)
+            self.totals.add(_added_payments(self.trades.lookup(returning, before=batch), changed), batch)
 
 
 def stream_car_daily_pay(spark: SparkSession, source: str | PathLike, target: str | None = None) -> DataFrame:
@@ -138,7 +136,17 @@ def _withdrawn(rows: DataFrame, *figures: str) -> DataFrame:
     return rows.withColumns({name: -F.col(name) for name in figures})
 
 
-def _payments(trades: DataFrame) -> DataFrame:
-    records = trades.where(F.col("side") == "record").select(TRADE, "pay_date", "money", "rows")
-    orders = trades.where(F.col("side") == "order").select(TRADE, "court_uuid", "payment_type", "rows")
-    return pair_up(records.withColumnRenamed("rows", "record_rows"), orders.withColumnRenamed("rows", "order_rows"))
+def _added_payments(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """The touched numbers' pairs as they are now, less their pairs as they were, from one join."""
+    versions = stack([before.withColumn("sign", F.lit(-1)), changed.withColumn("sign", F.lit(1))])
+    figures = F.struct("sign", "rows", "money")
+    was, now = F.max(F.when(F.col("sign") < 0, figures)), F.max(figures).withField("sign", F.lit(1))
+    trades = versions.groupBy(TRADE, "side", *PaymentTotals.GROUP).agg(F.array_compact(F.array(was, now)).alias("both"))
+    trades = checkpoint(trades.select("*", F.inline("both")).withColumn(TRADE, F.struct(TRADE, "sign")).drop("both"))
+
+    records = trades.where(F.col("side") == "record").withColumnRenamed("rows", "record_rows")
+    orders = trades.where(F.col("side") == "order").withColumn("order_rows", F.col("sign") * F.col("rows"))
+    return pair_up(
+        records.select(TRADE, "pay_date", "money", "record_rows"),
+        orders.select(TRADE, "court_uuid", "payment_type", "order_rows"),
+    )

@@ -19,9 +19,10 @@ def arrival_facts() -> list[Column]:
     """Aggregates over stamped rows: the ``first_hour`` in which a key arrived, and whether it ``is_new``.
 
     ``first_hour`` never changes. A table that is sorted by it finds a returning key without a full scan.
+    Neither depends on the order in which stored and new rows are merged, which changes when Spark spills.
     """
-    first = F.first("batch_time")
-    return [period(F.unix_seconds(first), HOUR).alias("first_hour"), (first == F.last("batch_time")).alias("is_new")]
+    first = F.min("batch_time")
+    return [period(F.unix_seconds(first), HOUR).alias("first_hour"), (first == F.max("batch_time")).alias("is_new")]
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams give their batch result whatever the batch boundaries, the order of arrival and the restarts."""
 
+import json
 from datetime import datetime
 from threading import Event
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from courtlens.records.parking import exit_messages
 from courtlens.registry import stream_jobs
 from courtlens.sources import SCHEMAS, read_table, stream_table
-from courtlens.sources.topic import as_messages
-from courtlens.streaming import console, counts, landing, money, stays
+from courtlens.sources.topic import as_messages, read_topic
+from courtlens.streaming import console, counts, landing, money, state, stays
 from tests.odd_rows import odd_rows
 from tests.support import ask, assert_matches_sql, bag, frame, settings, source_frame, write_tables
 
@@ -64,9 +66,49 @@ def test_totals_are_current_after_each_batch_and_wait_for_late_partners(spark, t
         assert bag(totals.select("total_times", "total_money")) == bag(expected)
 
 
-def test_late_messages_are_set_aside_whole(spark, odd_tables, tmp_path):
+@pytest.fixture
+def spilling_across_hours(spark, monkeypatch):
+    """Aggregates spill every few rows, and an hour lasts a second, so that each batch has its own."""
+    monkeypatch.setattr(state, "HOUR", 1)
+    forced = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.TungstenAggregate.testFallbackStartsAt": "0, 51",
+    }
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executor_settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    executor_settings.set(threshold, "51")
+    with settings(spark, forced):
+        yield
+    executor_settings.remove(threshold)
+
+
+def test_corrections_replace_their_amounts_when_spark_spills(spark, tmp_path, spilling_across_hours):
+    job = money.ParkingTakings(spark, f"{tmp_path}/job")
+    for paid in (1, 2):
+        stay = {"courtid": "c", "outtime": "2020-03-01 10:00:00", "payedmoney": str(paid)}
+        position = {"msg_partition": 0, "msg_time": datetime(2020, 3, paid)}
+        messages = [
+            {**position, "msg_offset": 2000 * paid + key, "msg_value": json.dumps({**stay, "rowkey": str(key)})}
+            for key in range(2000)
+        ]
+        takings = job.catch_up(stream_table(spark, write_tables(tmp_path / "inbox", car_stream=messages), "car_stream"))
+    assert bag(takings.select("stays", "paid_total")) == bag([(2000, 4000)])
+
+
+def test_late_orders_find_their_payments_when_spark_spills(spark, tmp_path, spilling_across_hours):
+    job = money.PaymentTotals(spark, f"{tmp_path}/job")
+    row = {"pay_time": datetime(2020, 3, 1), "total_amount": "1", "payment_type": 1, "court_uuid": "c"}
+    for side in job.INPUTS:
+        inbox = write_tables(tmp_path / "inbox", **{side: [{**row, "out_trade_no": str(key)} for key in range(1000)]})
+        totals = job.catch_up(*(stream_table(spark, inbox, table) for table in job.INPUTS))
+    assert bag(totals.select("total_times", "total_money")) == bag([(1000, 1000)])
+
+
+def test_late_messages_are_set_aside_whole_and_hold_no_state(spark, odd_tables, tmp_path):
     job = counts.ExitWindows(spark, str(tmp_path))
-    job.catch_up(stream_table(spark, odd_tables, "car_stream"))
+    query = job.start(stream_table(spark, odd_tables, "car_stream"), interval=None)
+    query.awaitTermination()
+    assert 4 * query.lastProgress.stateOperators[0].numRowsTotal == sum(row.exits for row in job.read().collect())
     late = "FROM stay_messages WHERE rowkey <> '' AND courtid <> '' AND msg_time > left_at + INTERVAL 2 HOUR"
     expected = ask(odd_tables, f"FROM car_stream SEMI JOIN ({late}) USING (msg_partition, msg_offset)")
     assert expected and bag(job.late_messages.read()) == bag(expected)
@@ -109,3 +151,35 @@ def test_kafka_records_take_the_shape_of_the_message_table(spark):
     messages = as_messages(records.withColumn("timestamp", F.to_timestamp(F.lit("2020-03-01 08:00:00"))))
     assert messages.schema.simpleString() == SCHEMAS["car_stream"].simpleString()
     assert bag(messages) == bag([(7, 2, datetime(2020, 3, 1, 8), None, "粤B")])
+
+
+def test_the_topic_is_opened_with_its_options(spark):
+    records = frame(spark, "key binary, value binary, partition int, offset long", [(b"k", b"v", 0, 1)])
+    given = {}
+
+    class StandInReader:
+        def format(self, name):
+            return self.options(format=name)
+
+        def option(self, name, value):
+            return self.options(**{name: value})
+
+        def options(self, **options):
+            given.update(options)
+            return self
+
+        def load(self):
+            return records.withColumn("timestamp", F.lit(None).cast("timestamp"))
+
+    session = SimpleNamespace(readStream=StandInReader(), sparkContext=SimpleNamespace(defaultParallelism=12))
+    messages = read_topic(session, "broker.example:9092", "parking", starting_offsets="latest", failOnDataLoss="false")
+    assert bag(messages) == bag([(1, 0, None, "k", "v")])
+    assert given == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "parking",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": 10_000_000,
+        "minPartitions": 12,
+        "failOnDataLoss": "false",
+    }
