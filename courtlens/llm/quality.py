@@ -43,7 +43,7 @@ class LikelihoodRatio:
         table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
 
         def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+            total = bind(table, lambda ratios: F.aggregate(buckets, F.lit(0.0), lambda sum_, at: sum_ + ratios[at]))
             return total / F.greatest(F.size(buckets), F.lit(1))
 
         return bind(ngram_buckets(text, len(self.log_ratios)), mean)
@@ -58,8 +58,8 @@ def fit_likelihood_ratio(
     broadcast, so no text is shuffled. The raw counts are scaled to the trusted total, and both get
     ``smoothing`` more in every bucket. Without any trusted text, every ratio is therefore 0.
     """
-    sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    marked = documents.select("doc_id", "text").join(F.broadcast(sample.withColumn("mark", F.lit(1))), "doc_id", "left")
+    sample = _lowest_draws(trusted.select("doc_id").distinct(), max_trusted).withColumn("mark", F.lit(1))
+    marked = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
     features = marked.select("mark", F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
     counts = features.groupBy("bucket").agg(F.count("mark"), F.count("*")).collect()
 
@@ -118,6 +118,12 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
     return bind(matches(text, TOKEN), lambda tokens: F.concat(ngrams(tokens, 1, bucket), ngrams(tokens, 2, bucket)))
 
 
+def _lowest_draws(ids: DataFrame, count: int) -> DataFrame:
+    """Thinned to about twice the count first, or every partition would offer its own ``count`` lowest."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
+    return ids.where(draw * ids.count() < 2 * count).orderBy(draw, "doc_id").limit(count)
+
+
 def _verdict(text: Column, model: LikelihoodRatio, rules: QualityRules) -> Column:
     def decide(measured: Column) -> Column:
         counts, log_ratio = measured.counts, measured.log_ratio
