@@ -61,7 +61,8 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, settings: Containment
     found = snapshot(_leaks(documents, benchmark, settings).groupBy("key").agg(*summary))
     flagged = documents.select(text_key().alias("key")).join(broadcast_if_small(found), "key", "left")
     contaminated = F.col("n_items").isNotNull().alias("contaminated")
-    return flagged.select("key.doc_id", contaminated, F.zeroifnull("n_items").alias("n_items"), "item_id", "containment")
+    n_items = F.zeroifnull("n_items").alias("n_items")
+    return flagged.select("key.doc_id", contaminated, n_items, "item_id", "containment")
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, settings: Containment = Containment()) -> DataFrame:

@@ -58,7 +58,14 @@ def scan(numbers: Column, combine: Callable[[Column, Column], Column] = lambda a
     """
 
     def widen(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        def extend(reach: Column) -> Column:
+            earlier = F.slice(partial, 1, F.size(partial) - reach)
+            later = F.slice(partial, reach + 1, F.size(partial))
+            return F.concat(F.slice(partial, 1, reach), F.zip_with(earlier, later, lambda a, b: combine(a, b)))
 
-    return bind(numbers, lambda all_: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(all_) + 1))), all_, widen))
+        return bind(F.least(F.pow(2, step).cast("int"), F.size(partial)), extend)
+
+    def widen_fully(given: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(given) + 1))), given, widen)
+
+    return bind(numbers, widen_fully)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.llm.skew import look_up
+from courtlens.operators.frames import stack
 from courtlens.storage import snapshot
 
 _STEPS_PER_SNAPSHOT = 5
@@ -45,11 +46,12 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     edges, nodes = _both_graphs(links, settings.edges_per_lane)
     weights = seeds.groupBy("host").agg(*(F.max(name).cast("double").alias(name) for name in ("trust", "distrust")))
     seeded = weights.unpivot("host", None, "channel", "weight").where(F.col("weight") > 0)
-    restart = seeded.select(F.struct("channel", "host").alias("node"), (F.col("weight") * (1 - settings.damping)).alias("score"))
+    kept = F.col("weight") * (1 - settings.damping)
+    restart = seeded.select(_node(F.col("channel"), "host").alias("node"), kept.alias("score"))
 
     def add_up(*shares: DataFrame) -> DataFrame:
-        both = shares[0].unionByName(shares[1], allowMissingColumns=True)
-        return both.groupBy("node").agg(F.zeroifnull(F.sum("score")).alias("score"), F.max("lanes").alias("lanes"))
+        score = F.zeroifnull(F.sum("score"))
+        return stack(shares).groupBy("node").agg(score.alias("score"), F.max("lanes").alias("lanes"))
 
     scores = start = snapshot(add_up(restart, nodes))
     for step in range(1, settings.steps + 1):
@@ -61,7 +63,8 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
 
     def of(channel: str) -> Column:
         # Rounded, so that the order of additions cannot move a host across a threshold.
-        return F.round(F.sum(F.when(F.col("node.channel") == channel, F.col("score")).otherwise(0.0)), 10).alias(channel)
+        score = F.when(F.col("node.channel") == channel, F.col("score")).otherwise(0.0)
+        return F.round(F.sum(score), 10).alias(channel)
 
     return scores.groupBy("node.host").agg(of("trust"), of("distrust"))
 
@@ -70,8 +73,7 @@ def _both_graphs(links: DataFrame, edges_per_lane: int) -> tuple[DataFrame, Data
     """The links forwards for trust and backwards for distrust, and into how many lanes each node's are dealt."""
 
     def edge(channel: str, start: str, end: str) -> Column:
-        node, following = (F.struct(F.lit(channel).alias("channel"), F.col(host).alias("host")) for host in (start, end))
-        return F.struct(node.alias("node"), following.alias("next"))
+        return F.struct(_node(F.lit(channel), start).alias("node"), _node(F.lit(channel), end).alias("next"))
 
     distinct = snapshot(links.select("source", "target").where(F.col("source") != F.col("target")).distinct())
     edges = distinct.select(F.inline(F.array(edge("trust", "source", "target"), edge("distrust", "target", "source"))))
@@ -80,3 +82,7 @@ def _both_graphs(links: DataFrame, edges_per_lane: int) -> tuple[DataFrame, Data
     lane = F.pmod(F.xxhash64("next"), F.col("lanes")).alias("lane")
     dealt = look_up(edges, nodes, "node").select("node", lane, "next", F.col("n_rows").alias("degree"))
     return snapshot(dealt), nodes.select("node", "lanes")
+
+
+def _node(channel: Column, host: str) -> Column:
+    return F.struct(channel.alias("channel"), F.col(host).alias("host"))

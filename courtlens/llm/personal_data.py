@@ -95,5 +95,6 @@ def _score(recognizer: Recognizer, context: Column) -> Column:
     for words, change in ((recognizer.supporting, SUPPORT), (recognizer.opposing, OPPOSITION)):
         if words:
             any_word = "|".join(rf"\Q{word}\E" for word in words)
-            score += F.when(context.rlike(rf"(?iu)(?<!\p{{IsLatin}})(?:{any_word})(?!\p{{IsLatin}})"), change).otherwise(0)
+            is_near = context.rlike(rf"(?iu)(?<!\p{{IsLatin}})(?:{any_word})(?!\p{{IsLatin}})")
+            score += F.when(is_near, change).otherwise(0)
     return F.round(F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)), 6)

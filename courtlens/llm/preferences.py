@@ -44,7 +44,8 @@ class ChatTemplate:
     def is_imitated(self, turns: Column) -> Column:
         """Whether a role or text holds a marker, and could thus pass for a turn of its own."""
         markers = F.lit([marker for marker in (self.opening, self.closing) if marker.strip()]).cast("array<string>")
-        return F.exists(turns, lambda turn: F.exists(markers, lambda mark: F.concat(turn.role, turn.text).contains(mark)))
+        contents = F.concat(turns.role, turns.text)
+        return F.exists(markers, lambda marker: F.exists(contents, lambda content: content.contains(marker)))
 
     def _render_turn(self, turn: Column) -> Column:
         return F.concat(

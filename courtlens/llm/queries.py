@@ -60,7 +60,8 @@ def source_mix(spark: SparkSession, source: Folder) -> DataFrame:
 def document_languages(spark: SparkSession, source: Folder) -> DataFrame:
     """Every document's predicted language. A third is ``held_out`` of the training, to measure accuracy on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    documents = read_corpus_table(spark, source, "documents")
+    documents = documents.select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = fit_languages(documents.where(~F.col("held_out")))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 

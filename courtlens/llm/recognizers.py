@@ -59,7 +59,11 @@ def is_iban(match: Column) -> Column:
     """Whether the number is 1 modulo 97, with its first four characters at the end and A to Z as 10 to 35."""
     rotated = matches(F.concat(F.substr(match, F.lit(5)), F.left(match, F.lit(4))), "[0-9A-Z]")
     values = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97) == 1
+
+    def append(rest: Column, value: Column) -> Column:
+        return (rest * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(values, F.lit(0), append) == 1
 
 
 def is_resident_number(match: Column) -> Column:

@@ -51,9 +51,11 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
     like any other. Repeated rows each get their row; a null id never names a component, unless it has
     no other. Other columns are ignored, and no rows give no rows.
     """
-    prints = snapshot(documents.select("doc_id", fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")))
+    text_print = fingerprint(F.col("text"), settings.shingle_words)
+    prints = snapshot(documents.select("doc_id", text_print.alias("fingerprint")))
     distinct = _with_components(prints, F.min("doc_id"), settings)
-    names = snapshot(distinct.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("n_rows")))
+    summary = [F.min("first").alias("component_id"), F.count("*").alias("n_rows")]
+    names = snapshot(distinct.groupBy("component").agg(*summary))
     named = look_up(distinct.withColumnRenamed("n_rows", "copies"), names, "component")
     by_fingerprint = snapshot(named.select("fingerprint", "component_id", F.col("copies").alias("n_rows")))
     return look_up(prints, by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -138,7 +140,7 @@ def _deal_into_cells(distinct: DataFrame, settings: SimHash) -> DataFrame:
 def _disjoint_masks(ways: int) -> Column:
     """Deal a cell's varying bits into ``ways`` masks. Codes with fewer differences agree under one of them."""
     bits_each = F.greatest(F.ceil(F.log2(F.col("n_rows") / _USUAL_CELL)), F.lit(2)).cast("int")
-    single_bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda at: F.call_function("shiftleft", F.expr("1L"), at))
+    single_bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
     varying = F.filter(single_bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
     def mask(bits: Column, way: int) -> Column:

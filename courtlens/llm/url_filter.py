@@ -15,7 +15,10 @@ from courtlens.storage import snapshot
 ALLOW, BLOCK = "allow", "block"
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 # The host in an anchor's absolute address, unless the page disowns the link.
-_LINKED_HOST = r"""(?i)<a(?![^<>]*\srel\s*=[^<>=]*nofollow)(?:\s[^<>]*?)?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINKED_HOST = (
+    r"(?i)<a(?![^<>]*\srel\s*=[^<>=]*nofollow)"
+    r"""(?:\s[^<>]*?)?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+)
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ def judge_urls(
     listed: DataFrame | None = None,
     settings: Propagation = Propagation(),
 ) -> DataFrame:
-    """Every page's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
+    """Every ``page_id`` with its ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
     The longest rule that fits the ``url`` decides, of equally long ones a blocking one. Next, a host that
     is ``listed`` in rows of ``(host, verdict)`` has that verdict, or is blocked if it has both. The rest
@@ -79,7 +82,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def hosts_named_after(pages: DataFrame, words: Iterable[str]) -> DataFrame:
     """The pages' hosts that have one of ``words`` between dots, hyphens or digits, listed as blocked."""
     hosts = pages.select(host_of(F.col("url")).alias("host")).distinct()
-    return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))).withColumn("verdict", F.lit(BLOCK))
+    is_named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    return hosts.where(is_named).withColumn("verdict", F.lit(BLOCK))
 
 
 def host_of(url: Column) -> Column:
@@ -94,7 +98,8 @@ def path_of(url: Column) -> Column:
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    fitting = [F.when(rule.fits(F.col("host"), F.col("path")), F.struct(F.lit(rule.name), F.lit(rule.verdict))) for rule in ordered]
+    host, path = F.col("host"), F.col("path")
+    fitting = [F.when(rule.fits(host, path), F.struct(F.lit(rule.name), F.lit(rule.verdict))) for rule in ordered]
     return F.coalesce(*fitting, F.lit(None)).cast("struct<name: string, verdict: string>")
 
 

@@ -35,7 +35,7 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above_its_ceiling(sp
 
 
 def test_positions_invert_the_demand_and_order_the_documents(spark):
-    documents = sourced(spark, [(number, "a b", source) for source in ("rising", "flat", "late") for number in range(50)])
+    documents = sourced(spark, [(own, "a b", source) for source in ("rising", "flat", "late") for own in range(50)])
     schedules = scheduled(spark, ("rising", [0.0, 2.0]), ("flat", [1.0]), ("late", [0.0, 0.0, 4.0]))
     mixed = mix(documents, schedules, position_column="time").collect()
     assert [row.time for row in mixed] == sorted(row.time for row in mixed)

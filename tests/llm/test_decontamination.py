@@ -23,7 +23,7 @@ def leaks_by_hand(documents, items):
         return [(own, {tuple(w[at : at + 5]) for at in range(max(1, len(w) - 4))}) for own, w in split if w]
 
     sought = shingled(items)
-    shares = ((doc, item, len(own & wanted) / len(wanted)) for doc, own in shingled(documents) for item, wanted in sought)
+    shares = ((doc, item, len(own & its) / len(its)) for doc, own in shingled(documents) for item, its in sought)
     return [leak for leak in shares if leak[2] >= 0.8]
 
 

@@ -30,7 +30,7 @@ def corpus(spark, tmp_path_factory):
     documents = [(own, text, "en", f"s{own % 3}") for own, text in enumerate([*CLEAN, *FAULTY.values()])]
     tables = {
         "documents": frame(spark, COLUMNS, documents),
-        "labels": frame(spark, "doc_id long, quality int, toxic int", [*((own, 1, 0) for own in range(15)), (32, 0, 0)]),
+        "labels": frame(spark, "doc_id long, quality int, toxic int", [(own, 1, 0) for own in range(15)]),
         "benchmark": frame(spark, "item_id long, text string", [(0, ITEM)]),
     }
     for name, rows in tables.items():
@@ -50,7 +50,8 @@ def test_faults_go_and_the_rest_is_mixed_and_written_in_shards(spark, corpus, tm
 
 
 def test_slots_keep_the_order_in_which_the_mix_was_stored(spark, corpus):
-    stored = snapshot(read_corpus_table(spark, corpus, "documents").repartitionByRange(4, "text").sortWithinPartitions("text"))
+    documents = read_corpus_table(spark, corpus, "documents")
+    stored = snapshot(documents.repartitionByRange(4, "text").sortWithinPartitions("text"))
     rows = corpus_pipeline.pack_shards(spark, stored, corpus).orderBy("shard", "slot").collect()
     assert [(row.shard, row.text) for row in rows] == sorted((row.shard, row.text) for row in rows)
 

@@ -84,7 +84,8 @@ def test_odd_rows(spark):
     plan = plan_shards(with_clashes(texts(spark, rows)), Shards(count=8)).collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     assert bag(row[:3] for row in plan) == bag((own, len(data) + 1, zlib.crc32(data)) for own, data in encoded)
-    assert len({(row.text_crc32, row.shard) for row in plan}) == len({row.shard for row in plan}) == len({data for _, data in encoded})
+    groups = {data for _, data in encoded}
+    assert len({(row.text_crc32, row.shard) for row in plan}) == len({row.shard for row in plan}) == len(groups)
     assert_gapless(plan)
 
 

@@ -1,6 +1,7 @@
 """Anchored search removes exactly what comparing every window would remove."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -35,11 +36,10 @@ def test_fewer_than_a_quarter_of_the_positions_are_anchors():
 
 def test_a_bare_window_is_found_at_every_alignment_and_one_word_less_at_none(spark):
     given = []
-    for first in range(21):
-        for second in range(21):
-            for length in (34, 35):
-                passage = prose(len(given), length)
-                given += [f"{prose(-len(given) - 10_000 - side, lead)} {passage}" for side, lead in enumerate((first, second))]
+    for *leads, length in product(range(21), range(21), (34, 35)):
+        passage = prose(len(given), length)
+        for lead in leads:
+            given.append(f"{prose(10_000 + len(given), lead)} {passage}")
     rows = list(enumerate(given))
     found = cleaned(texts(spark, rows).repartition(5), 35)
     assert found == bag(cleaned_by_hand(rows, 35))
