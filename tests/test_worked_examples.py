@@ -24,7 +24,14 @@ from courtlens.reports.payments.refunds import payment_refund_rates
 from courtlens.sources import read_table
 from tests.support import bag, write_tables
 
-CARD = {"rowkey": "k", "cardtype": "IC", "owneruuid": "p", "ownertypetext": "业主", "courtid": "c", "cardstatustext": "正常"}
+CARD = {
+    "rowkey": "k",
+    "cardtype": "IC",
+    "owneruuid": "p",
+    "ownertypetext": "业主",
+    "courtid": "c",
+    "cardstatustext": "正常",
+}
 PASS = {
     "rowkey": "k",
     "courtuuid": "c",
@@ -76,7 +83,7 @@ def test_a_repeated_stay_counts_once_but_pays_twice(run):
     counted = {"stoptime": "2-4小时", "intime": "08-10点", "exitmode": "扫码", "parkingtype": "临时车"}
     assert run(car_parking_job_full, car_parking=stays) == bag(
         [
-            *((f"car_parking_{name}_result", "c", label, *[None] * 3, 1, None, None) for name, label in counted.items()),
+            *((f"car_parking_{name}_result", "c", text, *[None] * 3, 1, None, None) for name, text in counted.items()),
             ("car_parking_pay_result", "c", None, "2020-03-01", None, None, None, 8.0, 10.0),
             ("car_parking_energy_result", "c", "新能源", "2020-03-01", "粤BD12345", "纯电动", 1, None, None),
         ]
@@ -187,7 +194,8 @@ def test_refunds_are_set_against_payments_with_repeats_counted_once(run):
 
 
 def test_a_night_is_stale_only_if_a_late_row_changes_a_result(run):
-    in_time, late = {"arrival_time": datetime(2020, 3, 2, 1, 59, 59, 999_999)}, {"arrival_time": datetime(2020, 3, 2, 2)}
+    cutoff = datetime(2020, 3, 2, 2)
+    in_time, late = {"arrival_time": cutoff - timedelta(microseconds=1)}, {"arrival_time": cutoff}
     nothing_due = {**late, "consumemoney": "0"}
     stale = run(
         nightly_stale_nights,
