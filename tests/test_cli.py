@@ -21,9 +21,11 @@ def test_nightly_loads_in_full_up_to_go_live(spark, odd_tables, tmp_path):
 def test_a_terminated_night_finishes_the_tables_in_hand(spark, odd_tables, tmp_path, monkeypatch):
     write = FolderTarget.write
 
-    def write_and_terminate(*arguments):
-        signal.raise_signal(signal.SIGTERM)
-        write(*arguments)
+    def write_and_terminate(target, table, *arguments):
+        # Only once, because a second signal is meant to end the process.
+        if table == next(iter(TABLES)):
+            signal.raise_signal(signal.SIGTERM)
+        write(target, table, *arguments)
 
     monkeypatch.setattr(FolderTarget, "write", write_and_terminate)
     with pytest.raises(RunStopped, match="car_parking_stoptime_result"):
