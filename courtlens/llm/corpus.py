@@ -42,4 +42,6 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 def attach(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each decision, once, with the packed ``document`` whose :func:`row_key` is the decision's ``key``."""
-    return pack(documents, key=row_key()).dropDuplicates(["key"]).join(decisions, "key")
+    # Stored keys have nullable fields. If the join had to cast to that type, it would shuffle the texts again.
+    key = row_key().cast(decisions.schema["key"].dataType)
+    return pack(documents, key=key).dropDuplicates(["key"]).join(decisions, "key")

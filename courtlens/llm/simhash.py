@@ -121,20 +121,26 @@ def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 def _deal_into_cells(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """``(cell, fingerprint)``: the whole set is split once, and a cell again as long as it is too large."""
-    members = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    settled, too_large = [], F.lit(True)
+    shape, masks = [F.count("*").alias("n_rows"), varying.alias("varying")], _disjoint_masks(settings.max_distance + 1)
+    too_large = F.col("n_rows") > settings.max_cell
+
+    first_masks = F.lit(distinct.agg(*shape).select(masks).first()[0]).cast("array<long>")
+    settled, members = [], _split(distinct.withColumns({"cell": F.lit(0), "masks": first_masks}))
     while True:
-        cells = members.groupBy("cell").agg(F.count("*").alias("n_rows"), varying.alias("varying"))
-        cells = snapshot(cells.withColumn("masks", F.when(too_large, _disjoint_masks(settings.max_distance + 1))))
+        cells = members.groupBy("cell").agg(*shape)
         if cells.where(too_large).isEmpty():
             return stack([*settled, members])
-        sized = look_up(members, cells, "cell")
+        sized = look_up(members, snapshot(cells.withColumn("masks", F.when(too_large, masks))), "cell")
         settled.append(sized.where(~too_large).select("cell", "fingerprint"))
-        copies = sized.select("cell", "fingerprint", F.posexplode("masks").alias("way", "mask"))
-        cell = F.xxhash64("cell", "way", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        members = snapshot(copies.select(cell.alias("cell"), "fingerprint"))
-        too_large = F.col("n_rows") > settings.max_cell
+        members = _split(sized)
+
+
+def _split(members: DataFrame) -> DataFrame:
+    """Put each fingerprint into one new cell for each of its ``masks``."""
+    copies = members.select("cell", "fingerprint", F.posexplode("masks").alias("way", "mask"))
+    cell = F.xxhash64("cell", "way", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return snapshot(copies.select(cell.alias("cell"), "fingerprint"))
 
 
 def _disjoint_masks(ways: int) -> Column:

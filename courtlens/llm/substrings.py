@@ -24,7 +24,7 @@ from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from courtlens.llm.corpus import pack, text_key, unpack
 from courtlens.llm.expressions import word_count
-from courtlens.storage import snapshot
+from courtlens.storage import releasing_shuffles, snapshot
 
 # Perfect difference sets by period: the smallest covers there are.
 DIFFERENCE_COVERS = {
@@ -84,7 +84,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     """
     anchoring = Anchoring.for_window(window)
     packed = pack(documents, key=text_key(), text=F.col("text"))
-    anchors = snapshot(_shared_anchors(packed, anchoring))
+    with releasing_shuffles(documents.sparkSession):
+        anchors = snapshot(_shared_anchors(packed, anchoring))
     alone = _lone_windows(packed.join(anchors, "key"), anchoring)
 
     marked = packed.join(anchors, "key", "left").join(alone, "key", "left")

@@ -6,10 +6,11 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from courtlens.llm import skew
+from courtlens.llm.corpus import attach, row_key
 from courtlens.llm.expressions import scan, words
 from courtlens.storage import snapshot
 from tests.llm.support import WORDLESS, split_words, texts
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, physical_plan, settings
 
 MANY_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,3 +49,10 @@ def test_a_lookup_leaves_the_rows_of_a_hot_key_spread_out(spark):
         found = joined.select("n_rows", F.spark_partition_id()).collect()
     assert Counter(size for size, _ in found) == {10_000: 10_000, 1: 20_000}
     assert max(Counter(task for _, task in found).values()) < 4000
+
+
+def test_texts_are_shuffled_once_to_meet_their_stored_decisions(spark):
+    documents = texts(spark, [(1, "a"), (2, "b")])
+    decisions = snapshot(documents.select(row_key().alias("key")))
+    with settings(spark, MANY_TASKS):
+        assert physical_plan(attach(documents, decisions)).count("hashpartitioning(") == 2
