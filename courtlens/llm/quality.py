@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.llm.expressions import WORD, bind, matches, ngrams, words
+from courtlens.operators.frames import with_parsed
 
 SYMBOL = r"[#*$%&|<>]"
 # Runs of punctuation are tokens of their own, so that decoration is learned apart from the words it sticks to.
@@ -42,11 +43,16 @@ class LikelihoodRatio:
         # One string that Spark folds into an array is far cheaper to plan than a literal for each bucket.
         table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
 
-        def mean(buckets: Column) -> Column:
-            total = bind(table, lambda ratios: F.aggregate(buckets, F.lit(0.0), lambda sum_, at: sum_ + ratios[at]))
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def mean(hashes: Column, ratios: Column) -> Column:
+            def weigh(token: Column, at: Column) -> Column:
+                alone, paired = _buckets(F.get(hashes, at - 1), token, len(self.log_ratios))
+                return ratios[alone] + F.coalesce(ratios[paired], F.lit(0.0))
 
-        return bind(ngram_buckets(text, len(self.log_ratios)), mean)
+            total = F.aggregate(F.transform(hashes, weigh), F.lit(0.0), lambda so_far, weight: so_far + weight)
+            return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+
+        hashed = F.transform(matches(text, TOKEN), lambda token: F.xxhash64(token))
+        return bind(hashed, lambda hashes: bind(table, lambda ratios: mean(hashes, ratios)))
 
 
 def fit_likelihood_ratio(
@@ -60,8 +66,7 @@ def fit_likelihood_ratio(
     """
     sample = _lowest_draws(trusted.select("doc_id").distinct(), max_trusted).withColumn("mark", F.lit(1))
     marked = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    features = marked.select("mark", F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
-    counts = features.groupBy("bucket").agg(F.count("mark"), F.count("*")).collect()
+    counts = hashed_ngrams(marked, buckets).groupBy("bucket").agg(F.count("mark"), F.count("*")).collect()
 
     scale = sum(in_trusted for _, in_trusted, _ in counts) / max(1, sum(in_raw for _, _, in_raw in counts))
     log_ratios = [0.0] * buckets
@@ -109,13 +114,21 @@ def text_statistics(text: Column) -> Column:
     return bind(words(text), count)
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token and of every two tokens in a row."""
+def hashed_ngrams(documents: DataFrame, buckets: int) -> DataFrame:
+    """A row for every token of ``text`` and for every two tokens in a row, with its ``bucket`` in place of the text.
+
+    The tokens are hashed after ``explode``, where Spark compiles the work; it interprets functions on arrays.
+    """
+    tokenized = with_parsed(documents, tokens=matches(F.col("text"), TOKEN)).select("*", F.posexplode("tokens"))
+    before = F.when(F.col("pos") > 0, F.xxhash64(F.get("tokens", F.col("pos") - 1)))
+    both = tokenized.withColumn("bucket", F.explode(F.array(*_buckets(before, F.xxhash64("col"), buckets))))
+    return both.where(F.col("bucket").isNotNull()).drop("text", "tokens", "pos", "col")
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
 
-    return bind(matches(text, TOKEN), lambda tokens: F.concat(ngrams(tokens, 1, bucket), ngrams(tokens, 2, bucket)))
+def _buckets(before: Column, token: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token alone and paired with the one before it, if any, from the tokens' 64-bit hashes."""
+    paired = F.shiftrightunsigned(before, 32).bitwiseXOR(token)
+    return F.pmod(token, F.lit(buckets)), F.pmod(paired, F.lit(buckets))
 
 
 def _lowest_draws(ids: DataFrame, count: int) -> DataFrame:

@@ -4,16 +4,15 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtlens.llm.corpus import read_corpus_table
 from courtlens.llm.quality import (
     STATISTICS,
     LikelihoodRatio,
     fit_likelihood_ratio,
+    hashed_ngrams,
     judge_quality,
     keep_good,
-    ngram_buckets,
 )
 from courtlens.llm.queries import quality_verdicts, trusted_ids
 from tests.llm.support import WORDLESS, prose, split_words, texts, with_clashes
@@ -49,7 +48,8 @@ def test_statistics_of_odd_texts(spark):
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     documents = texts(spark, enumerate(["a b a", "a b, c", "x!! y!!", None]))
-    grams = [row[0] for row in documents.select(ngram_buckets(F.col("text"), 64)).collect()]
+    hashed = hashed_ngrams(documents, 64).collect()
+    grams = [[row.bucket for row in hashed if row.doc_id == doc_id] for doc_id in range(4)]
     assert [len(own) for own in grams] == [5, 7, 7, 0]
     raw, trusted = Counter(sum(grams, [])), Counter(grams[0])
     ratio = {gram: math.log((trusted[gram] + 1) / (raw[gram] * 5 / 19 + 1)) for gram in raw}
