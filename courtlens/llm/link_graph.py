@@ -19,14 +19,16 @@ _STEPS_PER_SNAPSHOT = 5
 
 @dataclass(frozen=True)
 class Propagation:
-    """Each host passes ``damping`` of its score on, in equal shares, for ``steps`` steps.
+    """Each host passes ``damping`` of its score on, in equal shares, until no score moves by more than ``tolerance``.
 
+    The scores start at the seeds' weights and are passed on at most ``steps`` times.
     A host is blocked if its distrust is at least ``min_distrust`` and more than ``odds`` times its trust.
     ``edges_per_lane`` is the most edges of one host that a task joins; it never changes the result.
     """
 
     damping: float = 0.85
-    steps: int = 20
+    steps: int = 60
+    tolerance: float = 1e-4
     min_distrust: float = 0.05
     odds: float = 2.0
     edges_per_lane: int = 100_000
@@ -46,20 +48,8 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     edges, nodes = _both_graphs(links, settings.edges_per_lane)
     weights = seeds.groupBy("host").agg(*(F.max(name).cast("double").alias(name) for name in ("trust", "distrust")))
     seeded = weights.unpivot("host", None, "channel", "weight").where(F.col("weight") > 0)
-    kept = F.col("weight") * (1 - settings.damping)
-    restart = seeded.select(_node(F.col("channel"), "host").alias("node"), kept.alias("score"))
-
-    def add_up(*shares: DataFrame) -> DataFrame:
-        score = F.zeroifnull(F.sum("score"))
-        return stack(shares).groupBy("node").agg(score.alias("score"), F.max("lanes").alias("lanes"))
-
-    scores = start = snapshot(add_up(restart, nodes))
-    for step in range(1, settings.steps + 1):
-        offers = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
-        passed = (settings.damping * F.col("score") / F.col("degree")).alias("score")
-        scores = add_up(start, edges.join(offers, ["node", "lane"]).select(F.col("next").alias("node"), passed))
-        if step % _STEPS_PER_SNAPSHOT == 0:
-            scores = snapshot(scores)
+    start = _add_up(seeded.select(_node(F.col("channel"), "host").alias("node"), F.col("weight").alias("score")), nodes)
+    scores = _propagate(snapshot(start), edges, settings)
 
     def of(channel: str) -> Column:
         # Rounded, so that the order of additions cannot move a host across a threshold.
@@ -69,6 +59,33 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     return scores.groupBy("node.host").agg(of("trust"), of("distrust"))
 
 
+def _propagate(start: DataFrame, edges: DataFrame, settings: Propagation) -> DataFrame:
+    """Power iteration. Every few steps the scores are stored, and compared with those stored before."""
+    restart = start.withColumn("score", F.col("score") * (1 - settings.damping))
+
+    def passed_on(scores: DataFrame) -> DataFrame:
+        offers = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+        share = settings.damping * F.col("score") / F.col("degree")
+        return edges.join(offers, ["node", "lane"]).select(F.col("next").alias("node"), share.alias("score"))
+
+    scores = start
+    for left in range(settings.steps, 0, -_STEPS_PER_SNAPSHOT):
+        earlier = scores.select("node", F.col("score").alias("earlier"))
+        for _ in range(min(left, _STEPS_PER_SNAPSHOT) - 1):
+            scores = _add_up(restart, passed_on(scores))
+        scores = snapshot(_add_up(restart, passed_on(scores), earlier))
+        if scores.where(F.abs(F.col("score") - F.zeroifnull("earlier")) > settings.tolerance).isEmpty():
+            break
+    return scores
+
+
+def _add_up(*shares: DataFrame) -> DataFrame:
+    """Each ``node`` with the sum of its ``score``, and with the other columns, of which it has one value at most."""
+    rows = stack(shares)
+    carried = (F.max(name).alias(name) for name in rows.drop("node", "score").columns)
+    return rows.groupBy("node").agg(F.zeroifnull(F.sum("score")).alias("score"), *carried)
+
+
 def _both_graphs(links: DataFrame, edges_per_lane: int) -> tuple[DataFrame, DataFrame]:
     """The links forwards for trust and backwards for distrust, and into how many lanes each node's are dealt."""
 

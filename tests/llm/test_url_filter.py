@@ -59,9 +59,9 @@ def test_scores_equal_those_of_matrix_arithmetic_with_a_hub_in_lanes(spark):
     np.fill_diagonal(adjacency, 0)
 
     def propagated(edges, seeds):
-        scores = restart = 0.15 * np.array([seeds.get(host, 0) for host in range(30)])
+        scores = weights = np.array([seeds.get(host, 0) for host in range(30)])
         for _ in range(7):
-            scores = restart + 0.85 * (scores / np.maximum(edges.sum(axis=1), 1)) @ edges
+            scores = 0.15 * weights + 0.85 * (scores / np.maximum(edges.sum(axis=1), 1)) @ edges
         return scores
 
     links = linked(spark, [*((str(a), str(b)) for a, b in pairs), (None, "1"), ("1", None)])
@@ -74,6 +74,17 @@ def test_scores_equal_those_of_matrix_arithmetic_with_a_hub_in_lanes(spark):
     assert scores[1] == pytest.approx(propagated(adjacency.T, {0: 1, 2: 0.5}), abs=1e-9)
 
 
+def test_scores_settle_at_the_exact_solution_long_before_the_last_step(spark):
+    adjacency = (np.random.default_rng(2).random((20, 20)) < 0.7) & ~np.eye(20, dtype=bool)
+    moves = adjacency / adjacency.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(20) - 0.85 * moves.T, 0.15 * np.eye(20)[0])
+
+    links = linked(spark, [(str(a), str(b)) for a, b in np.argwhere(adjacency)])
+    seeds = frame(spark, "host string, trust double, distrust double", [("0", 1.0, 0.0)])
+    scores = host_reputation(links, seeds, Propagation(steps=10**6)).collect()
+    assert {int(row.host): row.trust for row in scores} == pytest.approx(dict(enumerate(exact)), abs=1e-4)
+
+
 def test_distrust_reaches_those_who_link_to_blocked_hosts_unless_trust_does(spark):
     expected = {"spam": BLOCK, "feeder": BLOCK, "vouched": ALLOW, "victim": ALLOW, "good": ALLOW, "unknown": ALLOW}
     links = linked(spark, [("feeder", "spam"), ("vouched", "spam"), ("good", "vouched"), ("spam", "victim")])
