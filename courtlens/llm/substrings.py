@@ -115,7 +115,9 @@ def _shared_anchors(packed: DataFrame, anchoring: Anchoring) -> DataFrame:
 
     hashed = _map_texts(packed, hash_anchors, "start int, hash long, repeated boolean")
     met = hashed.withColumn("met", F.count("*").over(Window.partitionBy("hash")) > 1)
-    return _starts_by_key(met.where(F.col("repeated") | F.col("met")), "anchors")
+    shared = met.where(F.col("repeated") | F.col("met"))
+    # The copies of a repeated row have one key. They are combined while their starts still spread them out.
+    return _starts_by_key(shared.select("doc_id", "content", "start").distinct(), "anchors")
 
 
 def _salt_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,4 +220,10 @@ def _per_start(batch: pa.RecordBatch, starts: list[np.ndarray], **values: np.nda
 
 
 def _starts_by_key(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(F.struct("doc_id", "content").alias("key")).agg(F.collect_set("start").alias(name))
+    """Gather distinct starts into one list per ``key``, which is therefore no longer than its text.
+
+    The rows arrive partitioned by hash, which scatters each text over all partitions. Gathering them
+    there would build a tiny list for every text in every partition, so they are moved first.
+    """
+    keyed = rows.select(F.struct("doc_id", "content").alias("key"), "start")
+    return keyed.repartition("key").groupBy("key").agg(F.collect_list("start").alias(name))

@@ -56,6 +56,13 @@ def test_odd_rows(spark, window):
     assert cleaned(with_clashes(texts(spark, rows)), window) == bag(cleaned_by_hand(rows, window))
 
 
+def test_one_row_may_be_a_third_of_the_table(spark):
+    common = prose(1, 80)
+    quoting = [(seed, f"{prose(seed, 40)} {prose(1, 20 + seed % 30)}") for seed in range(2, 402)]
+    rows = [*[(1, common)] * 200, *quoting]
+    assert cleaned(texts(spark, rows).repartition(5), 35) == bag(cleaned_by_hand(rows, 35))
+
+
 def test_the_text_keeps_its_layout_around_the_cuts(spark):
     rows = [(1, "Ä\n\nx y  z\tmid x y z\nend\n"), (2, None), (3, " untouched  text\n")]
     result = sorted(remove_repeated_passages(texts(spark, rows), window=3).collect())
