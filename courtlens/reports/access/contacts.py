@@ -9,6 +9,7 @@ from courtlens.functions.times import MINUTE, midnight, moment_text, period
 from courtlens.functions.vocabulary import CLUBHOUSE_DOOR
 from courtlens.operators.components import connected_components
 from courtlens.operators.frames import join_summary
+from courtlens.operators.keys import compact_key
 from courtlens.operators.meetings import recurring_pairs
 from courtlens.records.access import timed_passes
 from courtlens.sources import Source, read_table
@@ -16,8 +17,11 @@ from courtlens.storage import checkpoint, snapshot
 
 CONTACT_SLOT = 10 * MINUTE
 
-# Where and when people meet.
-_SPOT = ("courtuuid", "devicename", "slot")
+# A door's exposed slots are kept in blocks, as the bits of one long.
+_SLOTS_PER_BLOCK = 64
+
+# The hops of one plan share their shuffles of the passes, but the plan grows with the square of their number.
+_HOPS_PER_PLAN = 4
 
 
 def access_companion_groups(
@@ -53,26 +57,44 @@ def access_contact_tracing(
     People meet when they use the same device in the same ten-minute slot. A row gives the fewest
     meetings that lead to a person and the earliest slot in which any chain reaches them. Each hop goes
     from people to the slots they exposed and on to the people in those slots, so no pairs are formed.
-    The hops form one plan, in which Spark shuffles the passes once by person and once by slot for all of them.
+    People and doors travel as short keys, and the people's ids are only put back at the end.
     """
-    passes = timed_passes(read_table(spark, source, "device_access"), "userid", "courtuuid", "devicename")
-    presence = snapshot(passes.withColumn("slot", period("moment", CONTACT_SLOT)).select("userid", *_SPOT).distinct())
-
-    at_origin = (F.col("devicename") == device) & (F.col("slot") < midnight(before) // CONTACT_SLOT)
-    starters = snapshot(_first_reached(presence.where(at_origin).withColumn("hops", F.lit(0))))
-    reached = starters
-    for _ in range(max_hops):
-        carriers = presence.join(reached, "userid").where(F.col("slot") > F.col("since"))
-        exposed = carriers.groupBy(*_SPOT).agg((F.min("hops") + 1).alias("hops"))
-        reached = starters.unionByName(_first_reached(join_summary(presence, exposed, _SPOT)))
-
-    return (
-        reached.groupBy("userid")
+    access = read_table(spark, source, "device_access")
+    people = snapshot(access.select("userid").distinct())
+    person = compact_key(people).alias("person")
+    door = compact_key(access.select("courtuuid", "devicename")).alias("door")
+
+    passes = timed_passes(access, "userid", "courtuuid", "devicename")
+    slot = period("moment", CONTACT_SLOT)
+    at_origin = (F.col("devicename") == device) & (slot < midnight(before) // CONTACT_SLOT)
+    presence = snapshot(passes.select(person, door, slot.alias("slot"), at_origin.alias("at_origin")).distinct())
+
+    reached = latest = snapshot(_first_reached(presence.where("at_origin"), 0))
+    for hops in range(1, max_hops + 1):
+        latest = _first_reached(_exposed_by(latest, presence), hops)
+        reached = reached.unionByName(latest)
+        if hops % _HOPS_PER_PLAN == 0 and hops < max_hops:
+            reached = snapshot(reached)
+            latest = reached.where(F.col("hops") == hops)
+
+    contacts = (
+        reached.groupBy("person")
         .agg(F.min("hops").alias("hops"), moment_text(F.min("since") * CONTACT_SLOT).alias("first_contact"))
         .where(F.col("hops") > 0)
     )
+    return people.select("userid", person).join(contacts, "person").drop("person")
+
+
+def _exposed_by(reached: DataFrame, presence: DataFrame) -> DataFrame:
+    """The rows of ``presence`` at a door and slot that someone used after they were reached."""
+    block = period("slot", _SLOTS_PER_BLOCK).alias("block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", F.lit(_SLOTS_PER_BLOCK)).cast("int"))
+    carriers = join_summary(presence, reached, "person").where(F.col("slot") > F.col("since"))
+    exposed = carriers.groupBy("door", block).agg(F.bit_or(bit).alias("slots"))
+    nearby = join_summary(presence.select("*", block), exposed, ["door", "block"])
+    return nearby.where(F.col("slots").bitwiseAND(bit) != 0)
 
 
-def _first_reached(contacts: DataFrame) -> DataFrame:
-    """Each person's earliest slot per length of chain, since a longer chain may arrive sooner."""
-    return contacts.groupBy("userid", "hops").agg(F.min("slot").alias("since"))
+def _first_reached(contacts: DataFrame, hops: int) -> DataFrame:
+    """Each person's earliest slot for one length of chain. All lengths count, since a longer one may arrive sooner."""
+    return contacts.groupBy("person").agg(F.min("slot").alias("since")).withColumn("hops", F.lit(hops))

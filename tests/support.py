@@ -1,5 +1,6 @@
 """Building source tables for tests and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -81,6 +82,15 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Compute ``rows`` and total the sizes that ``explain`` gives for its shuffles, counting a reused one once."""
+    rows.collect()
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+).*\n\W*Exchange"
+    sizes = re.findall(stage, physical_plan(rows))
+    assert sizes, "the plan shows no shuffle"
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for size, unit in sizes)
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
