@@ -38,7 +38,7 @@ def parking_results(load: Load, parking: DataFrame) -> dict[str, DataFrame]:
         }
     )
     takings = {"payedmoney_total": F.sum("paid").cast("double"), "consumemoney_total": F.sum("due").cast("double")}
-    return count_records(stays, TABLES, **takings)
+    return count_records(stays, TABLES, "paid", "due", **takings)
 
 
 JOB = Job("car_parking", ["car_parking"], TABLES, parking_results)

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from courtlens.concurrency import map_concurrently
 from courtlens.loads import Load
 from courtlens.operators.frames import stack
+from courtlens.operators.repeats import mark_repeats
 from courtlens.operators.rollups import roll_up
 from courtlens.sinks import FolderTarget, Target
 from courtlens.sources import Source, check_columns, read_table
 from courtlens.sources.schemas import BIGINT, table_schema
-from courtlens.storage import fresh_folder
+from courtlens.storage import fresh_folder, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +94,22 @@ def counted(*keys: str) -> StructType:
     return table_schema(*keys, countnum=BIGINT)
 
 
-def count_records(rows: DataFrame, tables: Mapping[str, StructType], **other_measures: Column) -> dict[str, DataFrame]:
-    """Fill result tables per run date from one scan of ``rows``, counting each ``rowkey`` once per group."""
+def count_records(
+    rows: DataFrame, tables: Mapping[str, StructType], *measured: str, **other_measures: Column
+) -> dict[str, DataFrame]:
+    """Fill result tables per run date from one scan of ``rows``, counting each ``rowkey`` once per group.
+
+    ``measured`` names the further columns that ``other_measures`` read.
+
+    A plain distinct count has each task hold all its rowkeys, once per table. Here a row whose key is alone is
+    simply counted, and only the keys that repeat are held. Finding them takes a second look, so the rows are stored.
+    """
     columns = {table: [*schema.names, "run_date"] for table, schema in tables.items()}
-    return roll_up(rows, columns, {"countnum": F.count_distinct("rowkey"), **other_measures})
+    needed = {"rowkey", *measured}.union(*columns.values())
+    marked = mark_repeats(snapshot(rows.select(*(name for name in rows.columns if name in needed))), ["rowkey"])
+    alone = F.col("repeats").isNull()
+    countnum = F.count(F.when(alone, F.col("rowkey"))) + F.count_distinct(F.when(~alone, F.col("rowkey")))
+    return roll_up(marked, columns, {"countnum": countnum, **other_measures})
 
 
 def listing(
