@@ -4,6 +4,7 @@ All hosts, accounts and passwords are made up for the tests.
 """
 
 import uuid
+from contextlib import closing
 from datetime import date, datetime
 
 import pytest
@@ -197,6 +198,14 @@ def test_only_the_totals_of_the_wanted_days_leave_the_database(spark, database,
     assert bag(fetched.select("pay_day", "payments")) == bag([(NIGHT, 2), (NIGHT, 1), (NIGHT, 1), (NIGHT, 1)])
 
 
+def test_fetching_payment_totals_piles_up_no_warnings(spark, database, payment_tables):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        answer = connection.createStatement().executeQuery(PaymentDatabase(database).totals_query())
+        warnings = [answer.getWarnings() for _ in iter(answer.next, False)]
+    assert warnings
+    assert [warning.getMessage() for warning in warnings if warning is not None] == []
+
+
 def test_the_command_line_leaves_payment_totals_to_the_database(spark, database, payment_tables, tmp_path):
     remote = f"--database {database.url} --payments-in-database payment_record payment_order"
     main(f"backfill {remote} --job payment --first {NEXT_NIGHT} --last {NEXT_NIGHT} --target {tmp_path}".split())
